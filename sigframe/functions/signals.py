@@ -66,6 +66,12 @@ def validate_feed(feed: str, direction: str | None = None) -> None:
         raise UnknownFeedError(f"feed {feed!r} takes no cross direction")
 
 
+def validate_feed_name(feed: str) -> None:
+    """Check a feed argument alone."""
+    if feed not in FEEDS:
+        raise UnknownFeedError(f"unknown feed {feed!r}; expected one of {FEEDS}")
+
+
 def validate_signal_type(signal_type: str) -> None:
     if signal_type not in SIGNAL_TYPES:
         raise UnknownFeedError(f"unknown signal type {signal_type!r}; expected one of {SIGNAL_TYPES}")
