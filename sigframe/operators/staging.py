@@ -24,16 +24,6 @@ from sigframe.sources import sinks, tables
 LOG_COLUMNS = [f.name for f in schemas.SIGNAL_LOG.fields]
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Exact seconds (with fraction) from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
-
-
-def whole_seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end``, rounded down."""
-    return F.floor(F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000)).cast("bigint")
-
-
 def with_calendar_columns(df: DataFrame, t: str = "created_time") -> DataFrame:
     """Prepend the five calendar columns derived from the event time.
 
@@ -200,7 +190,7 @@ def late_arrival_report(log: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("documents"),
             F.count(F.when(late, F.lit(1))).alias("late_documents"),
-            F.max(whole_seconds_between(F.col("created_time"), F.col("ingested_at"))).alias("max_delay_seconds"),
+            F.max(cal.whole_seconds_between(F.col("created_time"), F.col("ingested_at"))).alias("max_delay_seconds"),
             F.max("ingested_at").alias("last_arrival"),
         )
     )
