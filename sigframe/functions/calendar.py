@@ -55,14 +55,27 @@ def next_day_start(value: str | _dt.date) -> Column:
     return ntz_lit(as_date(value) + _dt.timedelta(days=1))
 
 
+def _interval_seconds(start: Column, end: Column) -> Column:
+    # Subtracting two TIMESTAMP_NTZ values gives an exact day-time interval;
+    # its fields add up to seconds without any time-zone conversion (unlike
+    # timestamp_diff, which shifts wall-clock times inside a DST gap).
+    iv = end - start
+    return (
+        F.extract(F.lit("DAY"), iv) * 86400
+        + F.extract(F.lit("HOUR"), iv) * 3600
+        + F.extract(F.lit("MINUTE"), iv) * 60
+        + F.extract(F.lit("SECOND"), iv)
+    )
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Exact seconds (with fraction) from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+    return _interval_seconds(start, end).cast("double")
 
 
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
-    return F.floor(F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000)).cast("bigint")
+    return F.floor(_interval_seconds(start, end)).cast("bigint")
 
 
 def date_label(t: Column) -> Column:

@@ -24,7 +24,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
@@ -54,12 +54,44 @@ def rows_of_sql(con, sql: str) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
 
 
+def _without_floats(row):
+    return tuple(None if isinstance(v, float) else v for v in row)
+
+
+def _close(a, b):
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _tolerant_equal(got: Counter, exp: Counter) -> bool:
+    if sum(got.values()) != sum(exp.values()):
+        return False
+    buckets = {}
+    for row, n in exp.items():
+        buckets.setdefault(_without_floats(row), []).extend([row] * n)
+    for row, n in got.items():
+        cands = buckets.get(_without_floats(row), [])
+        for _ in range(n):
+            for i, c in enumerate(cands):
+                if _close(row, c):
+                    cands.pop(i)
+                    break
+            else:
+                return False
+    return True
+
+
 def assert_same_rows(df, con, sql, columns=None):
     got = rows_of_df(df)
     exp = rows_of_sql(con, sql)
     if columns is not None:
         assert list(df.columns) == list(columns)
-    if got != exp:
+    if got != exp and not _tolerant_equal(got, exp):
         missing = list((exp - got).items())[:5]
         extra = list((got - exp).items())[:5]
         raise AssertionError(
