@@ -104,12 +104,14 @@ def week_of_year_sunday(t: Column) -> Column:
 
 def time_of_day(t: Column) -> Column:
     """24-hour ``HH:mm:ss`` text with the fraction cut off."""
-    return F.date_format(t, "HH:mm:ss")
+    # Built from the wall-clock fields: date_format would pass the value
+    # through the session time zone and shift times inside a DST gap.
+    return F.format_string("%02d:%02d:%02d", F.hour(t), F.minute(t), F.second(t))
 
 
 def date_text(t: Column) -> Column:
     """``yyyy-MM-dd`` text."""
-    return F.date_format(t, "yyyy-MM-dd")
+    return F.to_date(t).cast("string")
 
 
 def week_start_monday(d: Column) -> Column:
@@ -157,15 +159,8 @@ def timestamp_as_utc_instant(t: Column) -> Column:
     """Read a wall-clock ``TIMESTAMP_NTZ`` as if it were UTC and return the
     matching ``TIMESTAMP`` instant.
 
-    Event-time watermarks need ``TIMESTAMP``; going through an explicit zone
-    keeps the result independent of the session time zone.
+    Event-time watermarks need ``TIMESTAMP``; counting microseconds from the
+    epoch keeps the result independent of the session time zone.
     """
-    return F.to_timestamp(
-        F.concat(F.date_format(t, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(" +0000")),
-        "yyyy-MM-dd HH:mm:ss.SSSSSS Z",
-    )
-
-
-def utc_instant_as_timestamp(t: Column) -> Column:
-    """Inverse of :func:`timestamp_as_utc_instant`."""
-    return F.to_timestamp_ntz(F.date_format(F.from_utc_timestamp(t, "UTC"), "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    micros = _interval_seconds(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t) * 1_000_000
+    return F.timestamp_micros(micros.cast("bigint"))

@@ -134,7 +134,7 @@ def record_id(*parts: Column) -> Column:
 
 def weekly_record_id(signal_type: Column, label: Column, key=COIN_KEY) -> Column:
     """Id of the weekly record of (signal type, week label, coin)."""
-    return record_id(signal_type, F.date_format(label, "yyyy-MM-dd"), *[F.col(c) for c in key])
+    return record_id(signal_type, label.cast("date").cast("string"), *[F.col(c) for c in key])
 
 
 # DuckDB form of :func:`weekly_record_id`, used by the reference SQL.
