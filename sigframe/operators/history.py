@@ -20,14 +20,16 @@ from sigframe import defaults
 from sigframe.functions import calendar as cal
 from sigframe.functions.signals import COIN_KEY, typed_signals
 from sigframe.operators.sequences import daily_cross_history
-from sigframe.sources import tables
+from sigframe.sources import sinks, tables
 
 
 def daily_states(signals: DataFrame, first_date, last_date) -> DataFrame:
     """Per run date in range and coin of the default snapshot: golden, dead
     and pump times as of the end of that date."""
     lo, hi = cal.as_date(first_date), cal.as_date(last_date)
-    hist = daily_cross_history(signals, hi).where(F.col("dead_time") > F.col("golden_time"))
+    # One row per coin and active day; checkpointed because the floors and
+    # the rows both read it.
+    hist = sinks.materialize(daily_cross_history(signals, hi).where(F.col("dead_time") > F.col("golden_time")))
     start = F.greatest(F.col("day"), cal.date_lit(lo))
     stop = F.least(F.coalesce(F.date_sub("next_day", 1), cal.date_lit(hi)), cal.date_lit(hi))
     spread = hist.where(start <= stop).select(

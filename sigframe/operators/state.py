@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sigframe import defaults
 from sigframe.functions import calendar as cal
 from sigframe.functions.signals import COIN_KEY, null_safe_key_match, typed_signals
-from sigframe.sources import tables
+from sigframe.sources import sinks, tables
 
 RULES = ("superseded", "active")
 
@@ -157,7 +157,13 @@ def golden_cross_state(signals: DataFrame, run_date, loaded_at, rule: str = "sup
 
 
 def awaiting_pump(signals: DataFrame, run_date, loaded_at, rule: str = "superseded", include_unmatched: bool = False) -> DataFrame:
-    return awaiting_pump_from_state(coin_signal_state(signals, run_date), run_date, loaded_at, rule, include_unmatched)
+    """Snapshot coins whose latest pump since the floor date precedes their golden cross.
+
+    The per-coin state feeds both the floor subquery and the rows; it is
+    checkpointed (one row per coin) so the log is scanned once.
+    """
+    state = sinks.materialize(coin_signal_state(signals, run_date))
+    return awaiting_pump_from_state(state, run_date, loaded_at, rule, include_unmatched)
 
 
 def pumped_after_cross(signals: DataFrame, run_date, loaded_at, rule: str = "superseded") -> DataFrame:
