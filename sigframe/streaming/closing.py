@@ -76,6 +76,10 @@ class PeriodCloser:
         try:
             rows = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
             sinks.write_partitions(rows, self._path("pending"), [self.period_col, "_batch"])
+            # A small index of which periods each batch touched, so closing
+            # never has to list the pending rows themselves.
+            touched = batch.select(self.period_col).distinct().withColumn("_batch", F.lit(batch_id).cast("bigint"))
+            sinks.write_partitions(touched, self._path("index"), ["_batch"])
             latest = batch.agg(F.max(self.arrival_col).alias("latest")).withColumn(
                 "_batch", F.lit(batch_id).cast("bigint"))
             sinks.write_partitions(latest, self._path("progress"), ["_batch"])
@@ -92,7 +96,7 @@ class PeriodCloser:
 
     def _pending_batches(self) -> dict:
         """Latest batch id holding rows of each pending period."""
-        df = self._read("pending")
+        df = self._read("index")
         if df is None:
             return {}
         rows = df.groupBy(self.period_col).agg(F.max("_batch")).collect()

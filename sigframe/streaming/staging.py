@@ -29,8 +29,13 @@ def staged_stream(arrivals: DataFrame) -> DataFrame:
 def start_daily_staging(spark: SparkSession, source_dir: str, table_dir: str, rejects_dir: str,
                         checkpoint_dir: str, max_files_per_trigger: int | None = None,
                         available_now: bool = True, dedupe_delay: str = "1 day") -> list[StreamingQuery]:
-    """Start the staging query and the rejects query; returns both."""
-    arrivals = distinct_arrivals(read_log_stream(spark, source_dir, max_files_per_trigger), dedupe_delay)
+    """Start the staging query and the rejects query; returns both.
+
+    Rejects are set aside as they land, without de-duplication state: they
+    are kept for inspection, not counted.
+    """
+    raw = read_log_stream(spark, source_dir, max_files_per_trigger)
+    arrivals = distinct_arrivals(raw, dedupe_delay)
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     staged = (
         staged_stream(arrivals).writeStream.format("parquet").outputMode("append")
@@ -38,7 +43,7 @@ def start_daily_staging(spark: SparkSession, source_dir: str, table_dir: str, re
         .partitionBy("std_dt").trigger(**trigger).start()
     )
     rejects = (
-        arrivals.where(F.col("created_time").isNull()).drop(ARRIVAL)
+        raw.where(F.col("created_time").isNull())
         .writeStream.format("parquet").outputMode("append")
         .option("path", rejects_dir).option("checkpointLocation", f"{checkpoint_dir}/rejects")
         .trigger(**trigger).start()
