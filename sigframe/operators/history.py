@@ -13,7 +13,7 @@ date of the requested range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigframe import defaults
@@ -23,13 +23,15 @@ from sigframe.operators.sequences import daily_cross_history
 from sigframe.sources import sinks, tables
 
 
-def daily_states(signals: DataFrame, first_date, last_date) -> DataFrame:
+def daily_states(signals: DataFrame, first_date, last_date, day=None) -> DataFrame:
     """Per run date in range and coin of the default snapshot: golden, dead
-    and pump times as of the end of that date."""
+    and pump times as of the end of that date.  ``day`` is the day from which
+    an event counts (default: its event date)."""
     lo, hi = cal.as_date(first_date), cal.as_date(last_date)
     # One row per coin and active day; checkpointed because the floors and
     # the rows both read it.
-    hist = sinks.materialize(daily_cross_history(signals, hi).where(F.col("dead_time") > F.col("golden_time")))
+    hist = sinks.materialize(
+        daily_cross_history(signals, hi, day).where(F.col("dead_time") > F.col("golden_time")))
     start = F.greatest(F.col("day"), cal.date_lit(lo))
     stop = F.least(F.coalesce(F.date_sub("next_day", 1), cal.date_lit(hi)), cal.date_lit(hi))
     spread = hist.where(start <= stop).select(
@@ -77,6 +79,47 @@ def backfill_snapshots(signals: DataFrame, first_date, last_date) -> DataFrame:
     )
 
 
+def visible_day() -> Column:
+    """First run date whose midnight run could see a document: the later of
+    its event date and its arrival date."""
+    return F.greatest(F.to_date("created_time"), F.to_date("ingested_at"))
+
+
+def late_arrival_snapshot_drift(signals: DataFrame, first_date, last_date) -> DataFrame:
+    """Per run date, coins whose awaiting-golden-cross membership as the
+    midnight run saw it (documents arrived by then) differs from the
+    membership computed from the complete log.
+
+    ``change`` is ``missed`` (waiting in truth, not seen as waiting) or
+    ``stale`` (seen as waiting, but later arrivals show it is not); the two
+    dead-cross times are those of each view.  Both views come from the same
+    per-coin day history, keyed once by event date and once by the day a
+    document became visible.
+    """
+    key = ["std_dt", *COIN_KEY]
+    truth = daily_states(signals, first_date, last_date).select(
+        *key, F.col("dead_time").alias("dead_cross_time"), F.lit(True).alias("_in_truth"))
+    seen = daily_states(signals, first_date, last_date, visible_day()).select(
+        *[F.col(c).alias("s_" + c) for c in key], F.col("dead_time").alias("seen_dead_cross_time"))
+    cond = F.col("std_dt") == F.col("s_std_dt")
+    for c in COIN_KEY:
+        cond = cond & F.col(c).eqNullSafe(F.col("s_" + c))
+    both = truth.join(seen, cond, "full_outer")
+    in_truth = F.col("_in_truth").isNotNull()
+    in_seen = F.col("s_std_dt").isNotNull()
+    return both.where(in_truth != in_seen).select(
+        *[F.when(in_truth, F.col(c)).otherwise(F.col("s_" + c)).alias(c) for c in key],
+        F.when(in_truth, F.lit("missed")).otherwise(F.lit("stale")).alias("change"),
+        "dead_cross_time",
+        "seen_dead_cross_time",
+    )
+
+
+def run_late_arrival_snapshot_drift(spark, folder, first_date=defaults.BACKFILL_FIRST_DATE,
+                                    last_date=defaults.BACKFILL_LAST_DATE):
+    return late_arrival_snapshot_drift(typed_signals(tables.signal_log(spark, folder)), first_date, last_date)
+
+
 def run_backfill_signal_history(spark, folder, first_date=defaults.BACKFILL_FIRST_DATE,
                                 last_date=defaults.BACKFILL_LAST_DATE):
     return backfill_snapshots(typed_signals(tables.signal_log(spark, folder)), first_date, last_date)

@@ -158,17 +158,21 @@ def cross_state(golden: Column, dead: Column) -> Column:
     )
 
 
-def daily_cross_history(signals: DataFrame, last_date) -> DataFrame:
+def daily_cross_history(signals: DataFrame, last_date, day: Column | None = None) -> DataFrame:
     """Per coin and day with cross events (up to ``last_date``), the latest
     golden and dead cross as of the end of that day, and the next such day.
 
+    ``day`` is the day from which an event counts, by default its event
+    date; the arrival-aware views pass the day the event became visible.
     One row per coin and active day: the window per coin spans days, not
     events, so a hot coin holds at most one row per calendar day.
     """
     t, typ = F.col("created_time"), F.col("signal_type")
+    day = F.to_date(t) if day is None else day
     daily = (
-        signals.where((t < cal.next_day_start(last_date)) & typ.isin("goldencross", "deadcross", "pumping"))
-        .groupBy(*COIN_KEY, F.to_date(t).alias("day"))
+        signals.where((t < cal.next_day_start(last_date)) & (day <= cal.date_lit(last_date))
+                      & typ.isin("goldencross", "deadcross", "pumping"))
+        .groupBy(*COIN_KEY, day.alias("day"))
         .agg(
             F.max(F.when(typ == "goldencross", t)).alias("g_day"),
             F.max(F.when(typ == "deadcross", t)).alias("d_day"),

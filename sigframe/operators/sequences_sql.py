@@ -103,3 +103,37 @@ BACKFILL_SIGNAL_HISTORY = f"""
     UNION ALL
     SELECT 'pumped_after_cross', x, coin_code, korea_name, english_name, NULL, g, p FROM snap WHERE p > g
 """
+
+
+# Awaiting-golden-cross membership per run date as seen at midnight (documents
+# arrived by the end of the day) against the complete log.
+LATE_ARRIVAL_SNAPSHOT_DRIFT = f"""
+    WITH t AS (SELECT * FROM ({TYPED_SIGNALS}) WHERE signal_type IN ('goldencross', 'deadcross')),
+    days AS (SELECT CAST(unnest(generate_series(DATE '$first_date', DATE '$last_date', INTERVAL 1 DAY)) AS DATE) AS x),
+    truth AS (
+        SELECT x, coin_code, korea_name, english_name,
+               max(created_time) FILTER (WHERE signal_type = 'deadcross') AS d
+        FROM days JOIN t ON t.created_time < x + INTERVAL 1 DAY
+        GROUP BY ALL
+        HAVING max(created_time) FILTER (WHERE signal_type = 'deadcross')
+             > max(created_time) FILTER (WHERE signal_type = 'goldencross')
+    ),
+    seen AS (
+        SELECT x, coin_code, korea_name, english_name,
+               max(created_time) FILTER (WHERE signal_type = 'deadcross') AS d
+        FROM days JOIN t ON t.created_time < x + INTERVAL 1 DAY AND t.ingested_at < x + INTERVAL 1 DAY
+        GROUP BY ALL
+        HAVING max(created_time) FILTER (WHERE signal_type = 'deadcross')
+             > max(created_time) FILTER (WHERE signal_type = 'goldencross')
+    )
+    SELECT coalesce(a.x, b.x) AS std_dt,
+           CASE WHEN a.x IS NULL THEN b.coin_code ELSE a.coin_code END AS coin_code,
+           CASE WHEN a.x IS NULL THEN b.korea_name ELSE a.korea_name END AS korea_name,
+           CASE WHEN a.x IS NULL THEN b.english_name ELSE a.english_name END AS english_name,
+           CASE WHEN b.x IS NULL THEN 'missed' ELSE 'stale' END AS change,
+           a.d AS dead_cross_time, b.d AS seen_dead_cross_time
+    FROM truth a FULL JOIN seen b
+      ON a.x = b.x AND a.coin_code IS NOT DISTINCT FROM b.coin_code
+     AND a.korea_name IS NOT DISTINCT FROM b.korea_name AND a.english_name IS NOT DISTINCT FROM b.english_name
+    WHERE a.x IS NULL OR b.x IS NULL
+"""

@@ -22,6 +22,7 @@ CASES = [
     (sequences.run_signal_gap_stats, S.SIGNAL_GAP_STATS, {}),
     (sequences.run_cross_state_transitions, S.CROSS_STATE_TRANSITIONS, RANGE),
     (history.run_backfill_signal_history, S.BACKFILL_SIGNAL_HISTORY, RANGE),
+    (history.run_late_arrival_snapshot_drift, S.LATE_ARRIVAL_SNAPSHOT_DRIFT, RANGE),
 ]
 
 
