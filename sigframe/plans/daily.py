@@ -2,8 +2,10 @@
 
 Order matters: the day is staged into the dated history first, and the
 snapshots are computed only after that write has finished.  The per-coin
-state is computed once and checkpointed (it has one row per coin), so the
-four snapshots and the floor all read it instead of the log.
+state (one row per coin) is maintained incrementally in
+``{store}/coin_state`` (see :mod:`coin_state`), so a daily run reads the
+documents that arrived since the previous run rather than all history,
+and the four snapshots and the floor all read that small table.
 """
 
 from __future__ import annotations
@@ -11,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sigframe import defaults
-from sigframe.functions.signals import typed_signals
 from sigframe.operators import staging, state
+from sigframe.plans.coin_state import update_coin_state
 from sigframe.sources import sinks, tables
 
 
@@ -32,7 +34,7 @@ def run_daily_job(spark: SparkSession, log: DataFrame, store: str, run_date, loa
     Returns the four snapshots of ``run_date`` in one long table.
     """
     staging.write_staged_day(staging.stage_daily_signals(log, run_date), f"{store}/history")
-    coin_state = sinks.materialize(state.coin_signal_state(typed_signals(log), run_date))
+    coin_state = update_coin_state(spark, log, store, run_date).drop("high_water")
     parts = {
         "awaiting_golden_cross": state.awaiting_golden_cross_from_state(coin_state, run_date, loaded_at),
         "golden_cross_state": state.golden_cross_state_from_state(coin_state, run_date, loaded_at),

@@ -77,3 +77,18 @@ def test_export_job(spark):
     info = spark.read.parquet(store + "/week_info")
     detail = spark.read.parquet(store + "/week_time_dtl")
     assert detail.join(info.select("id"), "id", "left_anti").count() == 0
+
+
+def test_incremental_coin_state_equals_full_recomputation(spark):
+    from sigframe.functions.signals import typed_signals
+    from sigframe.plans.coin_state import update_coin_state
+
+    log = tables.signal_log(spark, sf_dir("odd"))
+    store = sinks.new_work_dir(spark, "coin-state")
+    sig = typed_signals(log)
+    cols = ["coin_code", "korea_name", "english_name", "golden_time", "dead_time", "pump_time"]
+    # A bootstrap, consecutive days, a skipped day and a rerun of an earlier date.
+    for day in ["2025-04-01", "2025-04-02", "2025-04-05", "2025-04-05", "2025-05-25", "2025-04-03"]:
+        got = update_coin_state(spark, log, store, day).select(*cols)
+        want = state.coin_signal_state(sig, day).select(*cols)
+        assert Counter(got.collect()) == Counter(want.collect()), day
