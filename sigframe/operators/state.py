@@ -174,6 +174,14 @@ def golden_cross_floor(signals: DataFrame, run_date, rule: str = "superseded") -
     return golden_cross_floor_from_state(coin_signal_state(signals, run_date), run_date, rule)
 
 
+def sorted_by_cross_time(snapshot: DataFrame, time_col: str) -> DataFrame:
+    """A snapshot in report order: cross time ascending, then the coin triple.
+
+    Stored snapshots promise no order; sort only for presentation.
+    """
+    return snapshot.orderBy(F.col(time_col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in COIN_KEY])
+
+
 # Snapshot names and their union layout, shared by the daily job and the backfill.
 SNAPSHOTS = ("awaiting_golden_cross", "golden_cross_state", "awaiting_pump", "pumped_after_cross")
 

@@ -90,6 +90,12 @@ def weekly_lists_for_labels(signals: DataFrame, first_label, last_label) -> Data
     return _lists(events, cal.week_label_of(F.to_date("created_time")))
 
 
+def sorted_by_list(records: DataFrame) -> DataFrame:
+    """Weekly records in report order: by time list (element by element),
+    then signal type and coin triple."""
+    return records.orderBy("signal_time_list", "signal_type", *[F.col(c).asc_nulls_first() for c in COIN_KEY])
+
+
 # Entry points over a table folder ----------------------------------------------
 
 
