@@ -102,10 +102,6 @@ def signal_type_of_table(table_name: Column) -> Column:
     return expr
 
 
-def key_cols(prefix: str = "") -> list[Column]:
-    return [F.col(prefix + c) for c in COIN_KEY]
-
-
 def null_safe_key_match(left: DataFrame, right: DataFrame, key=COIN_KEY) -> Column:
     """Join condition matching coin triples exactly, null parts equal."""
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in key])

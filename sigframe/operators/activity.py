@@ -21,10 +21,9 @@ from pyspark.sql.window import Window
 
 from sigframe import defaults
 from sigframe.functions import calendar as cal
-from sigframe.functions.signals import COIN_KEY, typed_signals
+from sigframe.functions.signals import COIN_KEY, SIGNAL_TYPES, typed_signals
 from sigframe.sources import tables
 
-TYPE_COLUMNS = {"vol": "vol", "pumping": "pumping", "goldencross": "goldencross", "deadcross": "deadcross"}
 
 
 def _per_document(df: DataFrame, keys) -> DataFrame:
@@ -131,9 +130,9 @@ def coin_week_activity_matrix(signals: DataFrame) -> DataFrame:
     rows = signals.withColumn("week_label", cal.week_label_of(F.to_date("created_time")))
     per_doc = _per_document(rows, ["week_label", *COIN_KEY, "signal_type"])
     typ = F.col("signal_type")
-    counts = [F.count(F.when(typ == t, 1)).alias(name) for t, name in TYPE_COLUMNS.items()]
+    counts = [F.count(F.when(typ == t, 1)).alias(t) for t in SIGNAL_TYPES]
     out = per_doc.groupBy("week_label", *COIN_KEY).agg(*counts)
-    return out.withColumn("total", sum(F.col(c) for c in TYPE_COLUMNS.values()))
+    return out.withColumn("total", sum(F.col(t) for t in SIGNAL_TYPES))
 
 
 def approx_distinct_coins_daily(signals: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -59,6 +59,3 @@ def distinct_documents(log: DataFrame) -> DataFrame:
     """
     return log.dropDuplicates(["doc_id"])
 
-
-def with_columns_from(df: DataFrame, columns) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])
