@@ -1,9 +1,11 @@
 """Streaming signal counts per 10-minute event-time window.
 
 Windows start on whole 10-minute marks, matching the detector's polling
-interval.  Counts of a day are emitted once, complete, after arrivals pass
-the end of the day plus the lateness allowance, or at the end of input (see
-:mod:`closing`); distinct documents and coins are therefore exact.
+interval.  A day's counts are emitted once arrivals pass the end of the day
+plus the lateness allowance (one day by default, so dashboards stay
+current), and re-emitted whole whenever later documents for that day
+arrive (see :mod:`closing`); distinct documents and coins are exact in
+every emitted version, and the final state counts every document.
 """
 
 from __future__ import annotations
@@ -17,9 +19,9 @@ from sigframe.functions.signals import typed_signals
 from sigframe.streaming.closing import PeriodCloser
 from sigframe.streaming.source import read_log_stream
 
-# Documents arrive up to about five months after their event time; the
-# allowance covers that so a period is normally emitted once.
-DEFAULT_LATENESS = dt.timedelta(days=180)
+# Counts are amended when late documents arrive, so a short allowance keeps
+# them current; raise it to trade freshness for fewer rewrites.
+DEFAULT_LATENESS = dt.timedelta(days=1)
 WINDOW_MINUTES = 10
 
 
