@@ -48,6 +48,7 @@ def typed_documents(docs: DataFrame) -> DataFrame:
 
 
 def dedupe_weekly_docs(docs: DataFrame) -> DataFrame:
+    """One document per week label, collection and coin, with its copy count."""
     return kept_documents(docs)
 
 

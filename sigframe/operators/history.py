@@ -122,6 +122,7 @@ def run_late_arrival_snapshot_drift(spark, folder, first_date=defaults.BACKFILL_
 
 def run_backfill_signal_history(spark, folder, first_date=defaults.BACKFILL_FIRST_DATE,
                                 last_date=defaults.BACKFILL_LAST_DATE):
+    """The four default snapshots of every run date of the backfill range."""
     return backfill_snapshots(typed_signals(tables.signal_log(spark, folder)), first_date, last_date)
 
 

@@ -153,6 +153,12 @@ def awaiting_golden_cross(signals: DataFrame, run_date, loaded_at, include_unmat
 
 
 def golden_cross_state(signals: DataFrame, run_date, loaded_at, rule: str = "superseded") -> DataFrame:
+    """The golden-cross snapshot with each coin's latest golden-cross time.
+
+    ``rule="superseded"`` (the stored default) selects coins whose latest
+    dead cross is later, the same coins as :func:`awaiting_golden_cross`;
+    ``rule="active"`` selects coins whose latest golden cross is later.
+    """
     return golden_cross_state_from_state(coin_signal_state(signals, run_date), run_date, loaded_at, rule)
 
 
@@ -167,10 +173,14 @@ def awaiting_pump(signals: DataFrame, run_date, loaded_at, rule: str = "supersed
 
 
 def pumped_after_cross(signals: DataFrame, run_date, loaded_at, rule: str = "superseded") -> DataFrame:
+    """Snapshot coins whose latest pump (not the first after the cross)
+    came strictly after their golden cross."""
     return pumped_after_cross_from_state(coin_signal_state(signals, run_date), run_date, loaded_at, rule)
 
 
 def golden_cross_floor(signals: DataFrame, run_date, rule: str = "superseded") -> DataFrame:
+    """The floor of the snapshot: its earliest golden-cross time, that
+    time's date and the number of snapshot coins; no row when it is empty."""
     return golden_cross_floor_from_state(coin_signal_state(signals, run_date), run_date, rule)
 
 

@@ -96,7 +96,8 @@ def sorted_by_list(records: DataFrame) -> DataFrame:
     return records.orderBy("signal_time_list", "signal_type", *[F.col(c).asc_nulls_first() for c in COIN_KEY])
 
 
-# Entry points over a table folder ----------------------------------------------
+# Entry points over a table folder: one signal type each, or every label of a
+# backfill range.
 
 
 def _signals(spark: SparkSession, folder: str) -> DataFrame:

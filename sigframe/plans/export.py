@@ -60,5 +60,7 @@ def write_archive_mart(mart: DataFrame, path: str) -> None:
 
 
 def run_weekly_export_job(spark, folder, label=defaults.EXPORT_LABEL):
+    """The relational export of one label's weekly documents, writing into a
+    fresh work folder under the session's shared checkpoint folder."""
     store = sinks.new_work_dir(spark, "export")
     return run_export_job(spark, tables.weekly_signal_doc(spark, folder), store, label)

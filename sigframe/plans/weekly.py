@@ -33,5 +33,7 @@ def run_weekly_backfill(spark: SparkSession, log: DataFrame, store: str, first_l
 
 
 def run_weekly_rollup_job(spark, folder, label=defaults.WEEK_LABEL, loaded_at=defaults.WEEKLY_LOADED_AT):
+    """The weekly rollup over the raw log in ``folder``, writing into a fresh
+    work folder under the session's shared checkpoint folder."""
     store = sinks.new_work_dir(spark, "weekly")
     return run_weekly_job(spark, tables.signal_log(spark, folder), store, label, loaded_at)
