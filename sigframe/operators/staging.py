@@ -201,6 +201,30 @@ def days_to_restage(report: DataFrame) -> DataFrame:
     return report.where(F.col("late_documents") > 0).select("event_dt").distinct()
 
 
+def daily_feed_health(log: DataFrame) -> DataFrame:
+    """Per event day and feed: landed rows, distinct documents, distinct
+    events (documents equal but for id and arrival time count once) and
+    documents failing a quarantine check.
+
+    Copies are collapsed by grouping on (day, feed, doc_id) first, so the
+    shuffle hashes on the document id; only per-document rows reach the
+    per-day aggregate.
+    """
+    event_cols = [c for c in LOG_COLUMNS if c not in ("doc_id", "ingested_at")]
+    rows = log.where(F.col("created_time").isNotNull()).withColumn("event_dt", F.to_date("created_time"))
+    per_doc = rows.groupBy("event_dt", "feed", "doc_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first(F.struct(*[F.col(c) for c in event_cols if c != "feed"], F.col("ingested_at"))).alias("doc"),
+    )
+    docs = per_doc.select("event_dt", "feed", "copies", "doc.*").withColumn("reasons", _reasons())
+    return docs.groupBy("event_dt", "feed").agg(
+        F.sum("copies").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("documents"),
+        F.countDistinct(F.struct(*[F.col(c) for c in event_cols])).alias("events"),
+        F.count(F.when(F.size("reasons") > 0, 1)).alias("invalid_documents"),
+    )
+
+
 def coin_name_variants(log: DataFrame) -> DataFrame:
     """Every (Korean, English) name pair each market code appeared under."""
     pairs = (
@@ -256,6 +280,10 @@ def run_late_arrival_report(spark, folder):
     return late_arrival_report(tables.signal_log(spark, folder))
 
 
+def run_daily_feed_health(spark, folder):
+    return daily_feed_health(tables.signal_log(spark, folder))
+
+
 def run_coin_name_variants(spark, folder):
     return coin_name_variants(tables.signal_log(spark, folder))
 

@@ -83,3 +83,20 @@ READ_FEED_RANGE = """
     WHERE feed = '$feed' AND cross_type = '$direction'
       AND created_time >= TIMESTAMP '$lo' AND created_time < TIMESTAMP '$hi'
 """
+
+DAILY_FEED_HEALTH = """
+    WITH d AS (SELECT DISTINCT * FROM signal_log WHERE created_time IS NOT NULL),
+    r AS (SELECT CAST(created_time AS DATE) AS event_dt, feed, count(*) AS rows
+          FROM signal_log WHERE created_time IS NOT NULL GROUP BY ALL)
+    SELECT d.event_dt, d.feed, r.rows, d.documents, d.events, d.invalid_documents FROM (
+        SELECT CAST(created_time AS DATE) AS event_dt, feed, count(*) AS documents,
+               count(DISTINCT {'f': feed, 'c': cross_type, 'k': coin_code, 'n': korea_name, 'e': english_name,
+                               's': signal_code, 't': created_time, 'p': price, 'l': payload}) AS events,
+               count(*) FILTER (WHERE feed IS NULL OR feed NOT IN ('pumping', 'vol', 'cross')
+                                OR coin_code IS NULL OR korea_name IS NULL OR english_name IS NULL
+                                OR (feed = 'cross' AND (cross_type IS NULL OR cross_type NOT IN ('goldencross', 'deadcross')))
+                                OR ((feed IS NULL OR feed <> 'cross') AND cross_type IS NOT NULL)
+                                OR ingested_at < created_time) AS invalid_documents
+        FROM d GROUP BY ALL
+    ) d JOIN r ON d.event_dt = r.event_dt AND d.feed IS NOT DISTINCT FROM r.feed
+"""

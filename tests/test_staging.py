@@ -20,6 +20,7 @@ CASES = [
     (staging.run_collapse_reinserted_events, S.COLLAPSE_REINSERTED_EVENTS, {}),
     (staging.run_late_arrival_report, S.LATE_ARRIVAL_REPORT, {}),
     (staging.run_coin_name_variants, S.COIN_NAME_VARIANTS, {}),
+    (staging.run_daily_feed_health, S.DAILY_FEED_HEALTH, {}),
     (staging.run_read_feed_range, S.READ_FEED_RANGE,
      dict(feed="cross", direction="goldencross", lo=defaults.FEED_RANGE_LO + " 00:00:00",
           hi=defaults.FEED_RANGE_HI + " 00:00:00")),
