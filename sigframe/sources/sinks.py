@@ -118,11 +118,13 @@ def merge_into(
     partition_by=(),
     fmt: str = "parquet",
 ) -> None:
-    """Upsert ``updates`` into the table at ``path`` by ``key``.
+    """Upsert ``updates`` into the table at ``path`` by ``key`` (nulls equal).
 
-    Rows of ``updates`` replace stored rows of equal key; within the updates
-    the row with the greatest ``order_by`` wins.  When the table is
-    partitioned, only partitions holding an updated key are rewritten.
+    With ``order_by``, the row with the greatest ``order_by`` values wins
+    among stored and incoming rows alike, so replaying an older load never
+    overwrites a newer one; without it, incoming rows replace stored rows of
+    equal key.  When the table is partitioned, only partitions holding an
+    incoming key are rewritten.
     """
     incoming = latest_per_key(updates, key, order_by) if order_by else updates.dropDuplicates(list(key))
     if not table_exists(spark, path):
@@ -135,12 +137,16 @@ def merge_into(
     if partition_by:
         touched = incoming.select(*partition_by).distinct()
         stored = stored.join(touched, list(partition_by), "left_semi")
-    cond = None
-    for c in key:
-        term = stored[c].eqNullSafe(incoming[c])
-        cond = term if cond is None else cond & term
-    kept = stored.join(incoming, cond, "left_anti")
-    merged = materialize(kept.unionByName(incoming.select(*stored.columns)))
+    incoming = incoming.select(*stored.columns)
+    if order_by:
+        merged = latest_per_key(stored.unionByName(incoming), key, order_by)
+    else:
+        cond = None
+        for c in key:
+            term = stored[c].eqNullSafe(incoming[c])
+            cond = term if cond is None else cond & term
+        merged = stored.join(incoming, cond, "left_anti").unionByName(incoming)
+    merged = materialize(merged)
     if partition_by:
         write_partitions(merged, path, partition_by, fmt)
     else:
