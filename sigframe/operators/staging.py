@@ -54,7 +54,8 @@ def staged_range(log: DataFrame, start, end, feeds=FEEDS) -> DataFrame:
     cross types; ``doc_id`` itself is not staged.  The range filter is
     applied before the de-duplication so it reaches the Parquet scan.
     """
-    rows = log.where((F.col("created_time") >= cal.ntz_lit(start)) & (F.col("created_time") < cal.ntz_lit(end)))
+    rows = tables.arrived_on_or_after(log, cal.as_datetime(start).date())
+    rows = rows.where((F.col("created_time") >= cal.ntz_lit(start)) & (F.col("created_time") < cal.ntz_lit(end)))
     if tuple(feeds) != FEEDS:
         rows = rows.where(F.col("feed").isin(*feeds))
     rows = tables.distinct_documents(rows)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sigframe.functions import calendar as cal
 from sigframe.functions.signals import COIN_KEY, typed_signals
 from sigframe.operators import state
-from sigframe.sources import sinks
+from sigframe.sources import sinks, tables
 
 STATE_COLUMNS = [*COIN_KEY, "golden_time", "dead_time", "pump_time", "high_water"]
 
@@ -64,10 +64,10 @@ def update_coin_state(spark: SparkSession, log: DataFrame, store: str, run_date)
         prev = spark.read.parquet(state_path(store)).where(F.col("as_of") == cal.date_lit(prev_date)).select(
             *STATE_COLUMNS)
         prev_high = prev.agg(F.max("high_water")).first()[0]
-        bound = cal.day_start(prev_date + dt.timedelta(days=1))
+        since = dt.datetime.combine(prev_date + dt.timedelta(days=1), dt.time())
         if prev_high is not None:
-            bound = F.least(bound, cal.ntz_lit(prev_high))
-        arrived = log.where(F.col("ingested_at") >= bound)
+            since = min(since, prev_high)
+        arrived = tables.arrived_since(log, since)
         delta = state.coin_signal_state(typed_signals(arrived), d)
         delta_high = arrived.agg(F.max("ingested_at")).scalar()
         merged = prev.drop("high_water").unionByName(delta).groupBy(*COIN_KEY).agg(

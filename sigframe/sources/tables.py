@@ -7,10 +7,16 @@ Tables live as ``<folder>/<name>.parquet``.  Other formats readable by
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigframe import schemas
+from sigframe.functions import calendar as cal
+
+# Partition column of a landed log: the calendar date of ``ingested_at``.
+ARRIVAL_PARTITION = "ingested_dt"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -59,3 +65,38 @@ def distinct_documents(log: DataFrame) -> DataFrame:
     """
     return log.dropDuplicates(["doc_id"])
 
+
+
+def land_signal_log(docs: DataFrame, path: str) -> None:
+    """Append landed documents to a log partitioned by arrival date.
+
+    Arrival-date partitions are append-only and let readers that only need
+    recent arrivals, or one event day, skip the rest of the log.
+    """
+    docs.withColumn(ARRIVAL_PARTITION, F.to_date("ingested_at")).write.mode("append").partitionBy(
+        ARRIVAL_PARTITION).parquet(path)
+
+
+def read_landed_log(spark: SparkSession, path: str) -> DataFrame:
+    """A landed log with the declared schema plus its arrival-date partition."""
+    schema = schemas.SIGNAL_LOG.add(ARRIVAL_PARTITION, "date")
+    return spark.read.schema(schema).parquet(path)
+
+
+def arrived_since(log: DataFrame, since: dt.datetime) -> DataFrame:
+    """Documents with ``ingested_at >= since``; prunes arrival partitions when present."""
+    rows = log.where(F.col("ingested_at") >= cal.ntz_lit(since))
+    if ARRIVAL_PARTITION in log.columns:
+        rows = rows.where(F.col(ARRIVAL_PARTITION) >= cal.date_lit(since.date()))
+    return rows
+
+
+def arrived_on_or_after(log: DataFrame, day: dt.date) -> DataFrame:
+    """Partition-level lower bound on arrival, a no-op for an unpartitioned log.
+
+    An event never arrives before it happens, so readers of event days from
+    ``day`` on can skip earlier arrival partitions.
+    """
+    if ARRIVAL_PARTITION in log.columns:
+        return log.where(F.col(ARRIVAL_PARTITION) >= cal.date_lit(day))
+    return log

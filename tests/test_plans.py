@@ -92,3 +92,24 @@ def test_incremental_coin_state_equals_full_recomputation(spark):
         got = update_coin_state(spark, log, store, day).select(*cols)
         want = state.coin_signal_state(sig, day).select(*cols)
         assert Counter(got.collect()) == Counter(want.collect()), day
+
+
+def test_arrival_partitioned_log_gives_same_results_and_prunes(spark):
+    from sigframe.operators import staging
+    from sigframe.plans.coin_state import update_coin_state
+
+    flat = tables.signal_log(spark, sf_dir("sf0.01"))
+    landed_path = sinks.new_work_dir(spark, "landed")
+    tables.land_signal_log(flat, landed_path)
+    landed = tables.read_landed_log(spark, landed_path)
+    a = staging.stage_daily_signals(flat, "2025-04-13")
+    b = staging.stage_daily_signals(landed, "2025-04-13")
+    assert Counter(a.collect()) == Counter(b.collect())
+    plan = b._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingested_dt" in plan
+    store = sinks.new_work_dir(spark, "landed-state")
+    cols = ["coin_code", "korea_name", "english_name", "golden_time", "dead_time", "pump_time"]
+    for day in ["2025-04-10", "2025-04-13"]:
+        got = update_coin_state(spark, landed, store, day).select(*cols)
+        want = state.coin_signal_state(state.typed_signals(flat), day).select(*cols)
+        assert Counter(got.collect()) == Counter(want.collect())
