@@ -109,8 +109,9 @@ def week_over_week_signal_change(signals: DataFrame, first_label, last_label) ->
     self-join of the counts is needed.
     """
     first, last = cal.date_lit(first_label), cal.date_lit(last_label)
-    counts = weekly_signal_counts(signals.where(
-        (F.col("created_time") >= cal.day_start(cal.previous_monday(first_label) - dt.timedelta(days=7)))
+    lo = cal.previous_monday(first_label) - dt.timedelta(days=7)
+    counts = weekly_signal_counts(tables.arrived_on_or_after(signals, lo).where(
+        (F.col("created_time") >= cal.day_start(lo))
         & (F.col("created_time") < cal.day_start(cal.as_date(last_label)))))
     both = counts.select(
         F.explode(F.array(

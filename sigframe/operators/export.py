@@ -99,7 +99,7 @@ def day_mart_from_documents(docs: DataFrame, label) -> DataFrame:
 def _week_events(signals: DataFrame, label) -> DataFrame:
     lo = cal.as_date(label) - dt.timedelta(days=7)
     hi = cal.as_date(label)
-    rows = signals.where(
+    rows = tables.arrived_on_or_after(signals, lo).where(
         (F.col("created_time") >= cal.day_start(lo)) & (F.col("created_time") < cal.day_start(hi)) & complete_key())
     rows = tables.distinct_documents(rows.select("doc_id", "signal_type", *COIN_KEY, "created_time"))
     return rows.withColumn("std_dt", cal.date_lit(label)).withColumn(

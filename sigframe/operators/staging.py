@@ -247,7 +247,7 @@ def read_feed_range(spark: SparkSession, folder: str, feed: str, direction: str
     """
     validate_feed(feed, direction)
     log = tables.signal_log(spark, folder)
-    rows = log.where(
+    rows = tables.arrived_on_or_after(log, cal.as_datetime(lo).date()).where(
         (F.col("feed") == feed)
         & (F.col("created_time") >= cal.ntz_lit(lo))
         & (F.col("created_time") < cal.ntz_lit(hi))

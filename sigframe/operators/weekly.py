@@ -33,7 +33,7 @@ def week_range(label) -> tuple[dt.date, dt.date]:
 
 
 def _events_between(signals: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
-    return signals.where(
+    return tables.arrived_on_or_after(signals, lo).where(
         (F.col("created_time") >= cal.day_start(lo)) & (F.col("created_time") < cal.day_start(hi)) & complete_key()
     )
 
