@@ -107,6 +107,13 @@ def dedupe_signal_log(log: DataFrame) -> DataFrame:
     return tables.distinct_documents(log).select(*LOG_COLUMNS)
 
 
+def write_deduped_log(log: DataFrame, path: str) -> None:
+    """Write the log without repeated documents, partitioned by arrival date,
+    replacing the arrival days it holds."""
+    deduped = dedupe_signal_log(log).withColumn(tables.ARRIVAL_PARTITION, F.to_date("ingested_at"))
+    sinks.write_partitions(deduped, path, [tables.ARRIVAL_PARTITION])
+
+
 QUARANTINE_CHECKS = (
     "arrived_before_event",
     "bad_cross_type",

@@ -69,3 +69,30 @@ def test_upsert_week_headers_keys_by_id(spark):
     export.upsert_week_headers(spark, docs, path)
     stored = spark.read.parquet(path)
     assert stored.count() == stored.select("id").distinct().count() == documents.kept_documents(docs).count()
+
+
+def test_other_writers(spark):
+    from sigframe.operators import staging
+    from sigframe.plans import export as export_plan
+    from sigframe import defaults
+
+    folder = sf_dir("odd")
+    root = sinks.new_work_dir(spark, "writers")
+    log = tables.signal_log(spark, folder)
+    staging.write_deduped_log(log, root + "/log")
+    staging.write_deduped_log(log, root + "/log")  # a rerun replaces the same arrival days
+    assert spark.read.parquet(root + "/log").count() == log.select("doc_id").distinct().count()
+
+    docs = tables.weekly_signal_doc(spark, folder)
+    documents.write_quarantine(docs, root + "/doc_quarantine")
+    assert spark.read.parquet(root + "/doc_quarantine").count() == documents.validate_weekly_docs(docs).count()
+
+    report = staging.late_arrival_report(log)
+    days = {r.event_dt for r in staging.days_to_restage(report).collect()}
+    assert days == {r.event_dt for r in report.where("late_documents > 0").collect()} and days
+
+    mart = export.week_signal_time_mart(tables.week_header(spark, folder), tables.week_time_dtl(spark, folder),
+                                        defaults.ARCHIVE_LABEL)
+    export_plan.write_archive_mart(mart, root + "/mart")
+    export_plan.write_archive_mart(mart, root + "/mart")
+    assert spark.read.parquet(root + "/mart").count() == mart.count()
