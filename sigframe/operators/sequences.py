@@ -82,25 +82,46 @@ def pump_latest_golden_asof(signals: DataFrame, bucket: str = DEFAULT_BUCKET) ->
     )
 
 
-def cross_cycle_durations(signals: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
-    """For each golden-cross document, the next dead cross strictly after it."""
-    goldens = tables.distinct_documents(
-        signals.where(F.col("signal_type") == "goldencross").select("doc_id", *COIN_KEY, "created_time"))
-    deads = signals.where(F.col("signal_type") == "deadcross").select(*COIN_KEY, "created_time")
-    events = goldens.select("doc_id", *COIN_KEY, "created_time", F.lit(0).alias("kind")).unionByName(
-        deads.select(F.lit(None).cast("string").alias("doc_id"), *COIN_KEY, "created_time", F.lit(1).alias("kind")))
+def next_after(anchors: DataFrame, targets: DataFrame, target_types, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """For each anchor row, the earliest target time of each type strictly
+    after it, for the same coin.
+
+    ``anchors`` has ``doc_id``, the triple and ``created_time``; ``targets``
+    has the triple, ``created_time`` and ``signal_type``.  Returns the anchor
+    rows with one ``next_<type>`` column per target type.
+    """
+    events = anchors.select("doc_id", *COIN_KEY, "created_time", F.lit(None).cast("string").alias("_type"),
+                            F.lit(0).alias("kind")).unionByName(
+        targets.where(F.col("signal_type").isin(*target_types)).select(
+            F.lit(None).cast("string").alias("doc_id"), *COIN_KEY, "created_time",
+            F.col("signal_type").alias("_type"), F.lit(1).alias("kind")))
     events = events.withColumn("_b", _bucket(F.col("created_time"), bucket))
-    dead_t = F.when(F.col("kind") == 1, F.col("created_time"))
-    # Walk each bucket backwards in time; at equal times goldens come first,
-    # so a dead cross tied with a golden one is not "after" it.
+    # Walk each bucket backwards in time; at equal times anchors come first,
+    # so a target tied with an anchor is not "after" it.
     within = Window.partitionBy(*COIN_KEY, "_b").orderBy(F.col("created_time").desc(), "kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    events = events.withColumn("_in_bucket", F.min(dead_t).over(within))
-    summary = events.groupBy(*COIN_KEY, "_b").agg(F.min(dead_t).alias("_bucket_dead"))
     later = Window.partitionBy(*COIN_KEY).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*COIN_KEY, "_b", F.min("_bucket_dead").over(later).alias("_after"))
+    sums, afters, outs = [], [], []
+    for t in target_types:
+        t_time = F.when((F.col("kind") == 1) & (F.col("_type") == t), F.col("created_time"))
+        events = events.withColumn(f"_in_{t}", F.min(t_time).over(within))
+        sums.append(F.min(t_time).alias(f"_bucket_{t}"))
+        afters.append(F.min(f"_bucket_{t}").over(later).alias(f"_after_{t}"))
+        outs.append(F.coalesce(F.col(f"_in_{t}"), F.col(f"_after_{t}")).alias(f"next_{t}"))
+    summary = events.groupBy(*COIN_KEY, "_b").agg(*sums).select(*COIN_KEY, "_b", *afters)
     rows = _join_bucket_summary(events.where(F.col("kind") == 0), summary, [*COIN_KEY, "_b"])
-    dead = F.coalesce(F.col("_in_bucket"), F.col("_after"))
+    return rows.select("doc_id", *COIN_KEY, "created_time", *outs)
+
+
+def _golden_documents(signals: DataFrame) -> DataFrame:
+    return tables.distinct_documents(
+        signals.where(F.col("signal_type") == "goldencross").select("doc_id", *COIN_KEY, "created_time"))
+
+
+def cross_cycle_durations(signals: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """For each golden-cross document, the next dead cross strictly after it."""
+    rows = next_after(_golden_documents(signals), signals, ["deadcross"], bucket)
+    dead = F.col("next_deadcross")
     return rows.select(
         F.col("doc_id").alias("golden_doc_id"), *COIN_KEY,
         F.col("created_time").alias("golden_time"),
@@ -109,6 +130,29 @@ def cross_cycle_durations(signals: DataFrame, bucket: str = DEFAULT_BUCKET) -> D
     )
 
 
+def golden_cross_follow_through(signals: DataFrame, within_hours: int = 24,
+                                bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """How often a golden cross was followed by a pump before the next dead cross.
+
+    Per week label of the golden cross: golden_crosses (documents);
+    followed_by_pump, those whose next pump came strictly after the cross
+    and before the coin's next dead cross (or with no dead cross since);
+    followed_within_window, those whose pump also came within
+    ``within_hours``; mean_lag_seconds, the mean time from cross to that
+    pump over the followed ones (null when none).
+    """
+    rows = next_after(_golden_documents(signals), signals, ["pumping", "deadcross"], bucket)
+    pump, dead = F.col("next_pumping"), F.col("next_deadcross")
+    lag = cal.seconds_between(F.col("created_time"), pump)
+    followed = pump.isNotNull() & (dead.isNull() | (pump < dead))
+    return rows.withColumn("week_label", cal.week_label_of(F.to_date("created_time"))).groupBy("week_label").agg(
+        F.count(F.lit(1)).alias("golden_crosses"),
+        F.count(F.when(followed, 1)).alias("followed_by_pump"),
+        F.count(F.when(followed & (lag <= within_hours * 3600), 1)).alias("followed_within_window"),
+        F.avg(F.when(followed, lag)).alias("mean_lag_seconds"),
+    )
+
+
 def signal_gap_stats(signals: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
     """Gaps between consecutive documents of each coin and signal type.
 
@@ -222,6 +266,10 @@ def run_cross_cycle_durations(spark, folder):
     return cross_cycle_durations(_signals(spark, folder))
 
 
+def run_golden_cross_follow_through(spark, folder):
+    return golden_cross_follow_through(_signals(spark, folder))
+
+
 def run_signal_gap_stats(spark, folder):
     return signal_gap_stats(_signals(spark, folder))
 

@@ -137,3 +137,27 @@ LATE_ARRIVAL_SNAPSHOT_DRIFT = f"""
      AND a.korea_name IS NOT DISTINCT FROM b.korea_name AND a.english_name IS NOT DISTINCT FROM b.english_name
     WHERE a.x IS NULL OR b.x IS NULL
 """
+
+GOLDEN_CROSS_FOLLOW_THROUGH = f"""
+    WITH t AS ({TYPED_SIGNALS}),
+    g AS (SELECT DISTINCT doc_id, coin_code, korea_name, english_name, created_time FROM t
+          WHERE signal_type = 'goldencross'),
+    n AS (
+        SELECT g.doc_id, g.created_time,
+               (SELECT min(x.created_time) FROM t x WHERE x.signal_type = 'pumping'
+                  AND x.coin_code IS NOT DISTINCT FROM g.coin_code AND x.korea_name IS NOT DISTINCT FROM g.korea_name
+                  AND x.english_name IS NOT DISTINCT FROM g.english_name AND x.created_time > g.created_time) AS p,
+               (SELECT min(x.created_time) FROM t x WHERE x.signal_type = 'deadcross'
+                  AND x.coin_code IS NOT DISTINCT FROM g.coin_code AND x.korea_name IS NOT DISTINCT FROM g.korea_name
+                  AND x.english_name IS NOT DISTINCT FROM g.english_name AND x.created_time > g.created_time) AS d
+        FROM g
+    ),
+    f AS (SELECT *, p IS NOT NULL AND (d IS NULL OR p < d) AS followed,
+                 (epoch_us(p) - epoch_us(created_time)) / 1e6 AS lag FROM n)
+    SELECT CAST(date_trunc('week', CAST(created_time AS DATE)) + INTERVAL 7 DAY AS DATE) AS week_label,
+           count(*) AS golden_crosses,
+           count(*) FILTER (WHERE followed) AS followed_by_pump,
+           count(*) FILTER (WHERE followed AND lag <= 86400) AS followed_within_window,
+           avg(lag) FILTER (WHERE followed) AS mean_lag_seconds
+    FROM f GROUP BY ALL
+"""

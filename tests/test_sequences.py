@@ -19,6 +19,7 @@ RANGE = dict(first_date=defaults.BACKFILL_FIRST_DATE, last_date=defaults.BACKFIL
 CASES = [
     (sequences.run_pump_latest_golden_asof, S.PUMP_LATEST_GOLDEN_ASOF, {}),
     (sequences.run_cross_cycle_durations, S.CROSS_CYCLE_DURATIONS, {}),
+    (sequences.run_golden_cross_follow_through, S.GOLDEN_CROSS_FOLLOW_THROUGH, {}),
     (sequences.run_signal_gap_stats, S.SIGNAL_GAP_STATS, {}),
     (sequences.run_cross_state_transitions, S.CROSS_STATE_TRANSITIONS, RANGE),
     (history.run_backfill_signal_history, S.BACKFILL_SIGNAL_HISTORY, RANGE),
