@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sigframe import schemas
 from sigframe.functions import calendar as cal
@@ -79,7 +80,7 @@ def land_signal_log(docs: DataFrame, path: str) -> None:
 
 def read_landed_log(spark: SparkSession, path: str) -> DataFrame:
     """A landed log with the declared schema plus its arrival-date partition."""
-    schema = schemas.SIGNAL_LOG.add(ARRIVAL_PARTITION, "date")
+    schema = T.StructType([*schemas.SIGNAL_LOG.fields, T.StructField(ARRIVAL_PARTITION, T.DateType(), True)])
     return spark.read.schema(schema).parquet(path)
 
 

@@ -61,3 +61,9 @@ def test_report_orders(spark):
     assert times == sorted(times) and len(times) > 1
     lists = [r.signal_time_list for r in weekly.sorted_by_list(weekly.weekly_lists(sig, "2025-04-14")).collect()]
     assert lists == sorted(lists)
+
+
+def test_reading_a_landed_log_leaves_the_declared_schema_alone(spark):
+    before = list(schemas.SIGNAL_LOG.fieldNames())
+    tables.read_landed_log(spark, sf_dir("sf0.001") + "/signal_log.parquet")
+    assert list(schemas.SIGNAL_LOG.fieldNames()) == before
