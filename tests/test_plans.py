@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from sigframe import defaults
@@ -19,8 +21,9 @@ def _read_all(spark, path):
                    for r in spark.read.parquet(path).collect())
 
 
-def test_daily_job_laws_and_rerun(spark):
-    d = sf_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_job_laws_and_rerun(spark, folder):
+    d = sf_dir(folder)
     log = tables.signal_log(spark, d)
     store = sinks.new_work_dir(spark, "daily-test")
     out = daily.run_daily_job(spark, log, store, defaults.RUN_DATE, defaults.DAILY_LOADED_AT)
