@@ -1,6 +1,7 @@
 """Streaming queries: final state equals the batch definition, across a restart."""
 
 import os
+from collections import Counter
 import uuid
 
 import pyarrow.parquet as pq
@@ -94,3 +95,28 @@ def test_period_emitted_once_and_amended_when_later(spark):
     closer.close_all()
     out = {r.d.isoformat(): r.n for r in closer.result(None).collect()}
     assert out == {"2024-01-01": 3, "2024-01-03": 1}
+
+
+def test_streams_equal_batch_operators(spark, log_table):
+    from pyspark.sql import functions as F
+
+    from sigframe.functions.signals import typed_signals
+    from sigframe.operators import staging, weekly
+    from sigframe.sources import tables
+
+    work = _local_work(spark, "stream-vs-batch")
+    landing = os.path.join(work, "landing")
+    _land(log_table, landing, 4)
+    log = tables.signal_log(spark, sf_dir("sf0.01"))
+    day = "2025-04-13"
+    streamed = run_stream_daily_signals(spark, landing, work, 2).where(F.col("std_dt") == F.lit(day).cast("date"))
+    batch = staging.stage_daily_signals(log, day)
+    assert Counter(streamed.drop("doc_id").collect()) == Counter(batch.collect())
+    label = "2025-04-14"
+    weeks = run_stream_weekly_signals(spark, landing, work, 2).where(F.col("std_dt") == F.lit(label).cast("date"))
+    rollup = weekly.weekly_lists(typed_signals(log), label)
+
+    def as_rows(df):
+        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
+
+    assert as_rows(weeks) == as_rows(rollup.select(*weeks.columns))
