@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from sigframe.functions import calendar as cal
 from sigframe.functions.signals import COIN_KEY, signal_type_of_collection
@@ -76,19 +75,29 @@ VALIDATION_CHECKS = ("day_mismatch", "length_mismatch", "not_monday", "out_of_ra
 
 
 def validate_weekly_docs(docs: DataFrame) -> DataFrame:
-    """Documents failing at least one check, with the sorted failed checks."""
+    """Documents failing at least one check, with the sorted failed checks.
+
+    The newest copy of each rerun group comes from a partially aggregated
+    group-by joined back by group, not from a window, so even a group of
+    copies holding much of the store is never gathered into one task.
+    """
     times, days, label = F.col("signal_time_list"), F.col("signal_day_list"), F.col("std_dt")
     first_day = F.date_sub(label, F.weekday(label) + 7).cast("timestamp_ntz")
     end = label.cast("timestamp_ntz")
-    group = Window.partitionBy(*DOC_GROUP)
-    newest = F.max(F.struct("loaded_at", "doc_id")).over(group)
+    newest = docs.groupBy(*[F.col(c).alias("_g_" + c) for c in DOC_GROUP]).agg(
+        F.max(F.struct("loaded_at", "doc_id")).alias("_newest"))
+    cond = None
+    for c in DOC_GROUP:
+        term = F.col(c).eqNullSafe(F.col("_g_" + c))
+        cond = term if cond is None else cond & term
+    docs = docs.join(newest, cond, "left")
     checks = {
         "length_mismatch": F.size(times) != F.size(days),
         "day_mismatch": F.coalesce(_pairs_differ(times, days), F.lit(False)),
         "out_of_range": F.coalesce(F.exists(times, lambda t: (t < first_day) | (t >= end)), F.lit(False)),
         "unsorted": F.coalesce(_unsorted(times), F.lit(False)),
         "not_monday": F.weekday(label) != 0,
-        "rerun_copy": F.struct("loaded_at", "doc_id") != newest,
+        "rerun_copy": F.struct("loaded_at", "doc_id") != F.col("_newest"),
     }
     flagged = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()])
     reasons = F.array_sort(F.filter(flagged, lambda x: x.isNotNull()))
