@@ -19,7 +19,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 class MissingCheckpointDir(RuntimeError):
@@ -104,9 +103,16 @@ def replace_snapshot(df: DataFrame, path: str, on_empty: str = "keep", fmt: str
 
 
 def latest_per_key(df: DataFrame, key, order_by) -> DataFrame:
-    """Keep the row with the greatest ``order_by`` values within each key."""
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order_by])
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    """Keep the row with the greatest ``order_by`` values within each key.
+
+    A maximum over a struct led by the ordering columns aggregates
+    partially on the map side, so even a key with very many copies is
+    reduced before the shuffle rather than gathered into one task.
+    """
+    rest = [c for c in df.columns if c not in key and c not in order_by]
+    best = F.max(F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in rest])).alias("_best")
+    out = df.groupBy(*key).agg(best)
+    return out.select(*[F.col(c) if c in key else F.col("_best." + c).alias(c) for c in df.columns])
 
 
 def merge_into(
