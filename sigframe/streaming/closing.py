@@ -76,22 +76,20 @@ class PeriodCloser:
         try:
             rows = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
             sinks.write_partitions(rows, self._path("pending"), [self.period_col, "_batch"])
-            # A small index of which periods each batch touched, so closing
-            # never has to list the pending rows themselves.
-            touched = batch.select(self.period_col).distinct().withColumn("_batch", F.lit(batch_id).cast("bigint"))
-            sinks.write_partitions(touched, self._path("index"), ["_batch"])
-            latest = batch.agg(F.max(self.arrival_col).alias("latest")).withColumn(
+            # A small index of the periods each batch touched and the latest
+            # arrival it saw, so closing never lists the pending rows.
+            touched = batch.groupBy(self.period_col).agg(F.max(self.arrival_col).alias("latest")).withColumn(
                 "_batch", F.lit(batch_id).cast("bigint"))
-            sinks.write_partitions(latest, self._path("progress"), ["_batch"])
+            sinks.write_partitions(touched, self._path("index"), ["_batch"])
         finally:
             batch.unpersist()
         self._close(until=self._watermark())
 
     def _watermark(self) -> dt.datetime | None:
-        progress = self._read("progress")
-        if progress is None:
+        index = self._read("index")
+        if index is None:
             return None
-        latest = progress.agg(F.max("latest")).first()[0]
+        latest = index.agg(F.max("latest")).first()[0]
         return None if latest is None else latest - self.lateness
 
     def _pending_batches(self) -> dict:
