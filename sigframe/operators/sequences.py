@@ -24,12 +24,14 @@ from pyspark.sql.window import Window
 from sigframe import defaults
 from sigframe.functions import calendar as cal
 from sigframe.functions.signals import COIN_KEY, null_safe_key_match, typed_signals
-from sigframe.sources import tables
+from sigframe.sources import sinks, tables
 
 DEFAULT_BUCKET = "hour"
 
 
-BUCKET_UNITS = ("minute", "hour", "day", "year")
+BUCKET_UNITS = ("minute", "hour", "day", "year", "balanced")
+# Pieces per coin in balanced mode: quantile cut points of its event times.
+BALANCED_PIECES = 64
 
 
 def _bucket(t: Column, unit: str) -> Column:
@@ -50,6 +52,35 @@ def _bucket(t: Column, unit: str) -> Column:
     raise ValueError(f"bucket must be one of {BUCKET_UNITS}")
 
 
+def _epoch_seconds(t: Column) -> Column:
+    return cal.seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
+
+
+def _with_bucket(events: DataFrame, unit: str) -> DataFrame:
+    """Add ``_b`` to events (the triple and ``created_time``).
+
+    ``"balanced"`` cuts each coin's timeline at approximate quantiles of its
+    own event times, so a coin with a burst gets many short pieces and a
+    quiet coin one; equal times always share a piece.  The cut points are a
+    partially aggregated per-coin table, checkpointed so every branch of the
+    plan sees the same pieces.
+    """
+    if unit != "balanced":
+        return events.withColumn("_b", _bucket(F.col("created_time"), unit))
+    fractions = [i / BALANCED_PIECES for i in range(1, BALANCED_PIECES)]
+    cuts = events.groupBy(*[F.col(c).alias("_c_" + c) for c in COIN_KEY]).agg(
+        F.array_distinct(F.percentile_approx(_epoch_seconds(F.col("created_time")), fractions, 1000)).alias("_cuts"))
+    cuts = sinks.materialize(cuts)
+    cond = None
+    for c in COIN_KEY:
+        term = F.col(c).eqNullSafe(F.col("_c_" + c))
+        cond = term if cond is None else cond & term
+    x = _epoch_seconds(F.col("created_time"))
+    joined = events.join(cuts, cond, "left")
+    return joined.withColumn("_b", F.size(F.filter("_cuts", lambda b: b <= x)).cast("bigint")).drop(
+        "_cuts", *["_c_" + c for c in COIN_KEY])
+
+
 def _join_bucket_summary(rows: DataFrame, summary: DataFrame, keys) -> DataFrame:
     cond = null_safe_key_match(rows, summary, keys)
     return rows.join(summary, cond, "left").select(rows["*"], *[summary[c] for c in summary.columns if c not in keys])
@@ -62,7 +93,7 @@ def pump_latest_golden_asof(signals: DataFrame, bucket: str = DEFAULT_BUCKET) ->
     goldens = signals.where(F.col("signal_type") == "goldencross").select(*COIN_KEY, "created_time")
     events = pumps.select(F.col("doc_id"), *COIN_KEY, "created_time", F.lit(1).alias("kind")).unionByName(
         goldens.select(F.lit(None).cast("string").alias("doc_id"), *COIN_KEY, "created_time", F.lit(0).alias("kind")))
-    events = events.withColumn("_b", _bucket(F.col("created_time"), bucket))
+    events = _with_bucket(events, bucket)
     golden_t = F.when(F.col("kind") == 0, F.col("created_time"))
     # Goldens sort before pumps at equal times, so "at or before" includes ties.
     within = Window.partitionBy(*COIN_KEY, "_b").orderBy("created_time", "kind").rowsBetween(
@@ -95,7 +126,7 @@ def next_after(anchors: DataFrame, targets: DataFrame, target_types, bucket: str
         targets.where(F.col("signal_type").isin(*target_types)).select(
             F.lit(None).cast("string").alias("doc_id"), *COIN_KEY, "created_time",
             F.col("signal_type").alias("_type"), F.lit(1).alias("kind")))
-    events = events.withColumn("_b", _bucket(F.col("created_time"), bucket))
+    events = _with_bucket(events, bucket)
     # Walk each bucket backwards in time; at equal times anchors come first,
     # so a target tied with an anchor is not "after" it.
     within = Window.partitionBy(*COIN_KEY, "_b").orderBy(F.col("created_time").desc(), "kind").rowsBetween(
@@ -162,7 +193,7 @@ def signal_gap_stats(signals: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFr
     """
     docs = tables.distinct_documents(signals.select("doc_id", "signal_type", *COIN_KEY, "created_time"))
     keys = [*COIN_KEY, "signal_type"]
-    docs = docs.withColumn("_b", _bucket(F.col("created_time"), bucket))
+    docs = _with_bucket(docs, bucket)
     order = Window.partitionBy(*keys, "_b").orderBy("created_time")
     gap = cal.seconds_between(F.lag("created_time").over(order), F.col("created_time"))
     per_bucket = docs.withColumn("_gap", gap).groupBy(*keys, "_b").agg(

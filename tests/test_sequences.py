@@ -34,7 +34,7 @@ def test_matches_reference_sql(spark, folder, run, sql, params):
     assert_same_rows(run(spark, d), duck(d), render(sql, **params))
 
 
-@pytest.mark.parametrize("bucket", ["minute", "hour", "day", "year"])
+@pytest.mark.parametrize("bucket", ["minute", "hour", "day", "year", "balanced"])
 def test_bucket_size_does_not_change_results(spark, bucket):
     sig = typed_signals(tables.signal_log(spark, sf_dir("sf0.01")))
     base = Counter(sequences.pump_latest_golden_asof(sig, "hour").collect())
