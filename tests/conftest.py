@@ -1,5 +1,3 @@
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
@@ -20,8 +18,3 @@ def spark(tmp_path_factory):
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
-
-
-@pytest.fixture(scope="session")
-def data_dir():
-    return os.environ["TEST_DATA_DIR"]
