@@ -67,3 +67,25 @@ def test_reading_a_landed_log_leaves_the_declared_schema_alone(spark):
     before = list(schemas.SIGNAL_LOG.fieldNames())
     tables.read_landed_log(spark, sf_dir("sf0.001") + "/signal_log.parquet")
     assert list(schemas.SIGNAL_LOG.fieldNames()) == before
+
+
+def test_feed_validation():
+    import pytest as _pytest
+
+    from sigframe.functions.signals import UnknownFeedError, validate_feed
+
+    validate_feed("pumping")
+    validate_feed("cross", "deadcross")
+    for args in [("trades", None), ("cross", None), ("cross", "Deadcross"), ("vol", "goldencross")]:
+        with _pytest.raises(UnknownFeedError):
+            validate_feed(*args)
+
+
+def test_record_ids_separate_parts_and_nulls(spark):
+    from sigframe.functions.signals import record_id
+
+    rows = [("ab", "c"), ("a", "bc"), (None, "abc"), ("", "abc"), ("ab", "c")]
+    df = spark.createDataFrame(rows, "a string, b string").select(record_id(F.col("a"), F.col("b")).alias("id"))
+    ids = [r.id for r in df.collect()]
+    assert ids[0] == ids[4]
+    assert len(set(ids[:4])) == 4
