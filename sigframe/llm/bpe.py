@@ -165,15 +165,14 @@ def ship_lexicon(docs: DataFrame, merges: Merges, size: int) -> str:
     path = new_work_dir(spark, "lexicon")
     content = spark.createDataFrame([(bytearray(compile_lexicon(words)),)], "value binary")
     content.select(F.col("value").cast("string")).coalesce(1).write.option("lineSep", "\0").text(path)
-    spark.sparkContext.addFile(path, recursive=True)
-    return os.path.basename(path)
+    file = spark.read.format("binaryFile").load(path).select("path").first().path
+    spark.sparkContext.addFile(file)
+    return os.path.basename(file)
 
 
 def open_lexicon(name: str) -> Lexicon:
     """Map the shipped automaton into memory."""
-    folder = SparkFiles.get(name)
-    part = next(f for f in sorted(os.listdir(folder)) if f.startswith("part-"))
-    data = np.memmap(os.path.join(folder, part), np.uint8, mode="r")
+    data = np.memmap(SparkFiles.get(name), np.uint8, mode="r")
     return Lexicon(data[:len(data) // 8 * 8])
 
 
