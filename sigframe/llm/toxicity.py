@@ -35,7 +35,7 @@ KINDS = ({w: t.NEGATOR for w in NEGATORS} | {w: t.REPORTER for w in REPORTERS} |
 CLAUSE = regex.compile(r"[.!?;:\n]+")
 WORD = regex.compile(r"[\p{L}\p{M}']+")
 FEATURES = [(kind, marks) for kind in t.SCORED for marks in t.MARK_SETS]
-PRIOR = {t.INSULT: 3.0, t.HINT: 1.0, t.THREAT: 2.0, t.TARGETED: 0.5, t.NEGATED: -1.0, t.REPORTED: -0.5}
+PRIOR = {t.INSULT: 5.0, t.HINT: 1.0, t.THREAT: 4.0, t.TARGETED: 0.5, t.NEGATED: -1.0, t.REPORTED: -0.5}
 PRIOR_BIAS, PRIOR_STRENGTH = -3.0, 0.3
 STEM_LENGTHS = range(4, 9)
 SEVERAL = 3
