@@ -102,6 +102,17 @@ def signal_type_of_table(table_name: Column) -> Column:
     return expr
 
 
+def header_table_of(signal_type: Column) -> Column:
+    """Name of the relational header table of a signal type."""
+    prefixes = F.create_map(*[F.lit(x) for prefix, typ in TABLE_PREFIX_TYPES.items() for x in (typ, prefix)])
+    return F.concat(prefixes[signal_type], F.lit("_INFO"))
+
+
+def feeds_of(signal_types) -> list[str]:
+    """The feeds that carry signals of these types."""
+    return sorted({"cross" if t in CROSS_TYPES else t for t in signal_types})
+
+
 def null_safe_key_match(left: DataFrame, right: DataFrame, key=COIN_KEY) -> Column:
     """Join condition matching coin triples exactly, null parts equal."""
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in key])

@@ -27,6 +27,7 @@ from sigframe.functions.signals import (
     COIN_KEY,
     RELATIONAL_KEY,
     complete_key,
+    header_table_of,
     signal_type_of_table,
     typed_signals,
     weekly_record_id,
@@ -253,9 +254,9 @@ def merge_week_headers(header: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def upsert_week_headers(spark, docs: DataFrame, header_path: str) -> None:
-    """Merge document-derived headers into a header table keyed by id."""
+    """Merge document-derived headers into a table with the archive's columns, one row per id."""
     documents = typed_documents(docs).select(
-        F.col("doc_id").alias("id"), "std_dt", "signal_type", *_as_relational(), F.lit("documents").alias("origin"))
+        F.col("doc_id").alias("id"), header_table_of(F.col("signal_type")).alias("source_table"), "std_dt", *_as_relational())
     sinks.merge_into(spark, documents, header_path, key=("id",))
 
 

@@ -48,11 +48,7 @@ def backfill_snapshots(signals: DataFrame, first_date, last_date) -> DataFrame:
     """
     lo, hi = cal.as_date(first_date), cal.as_date(last_date)
     states = daily_states(signals, lo, hi)
-    n_days = (hi - lo).days + 1
     floors = states.groupBy("std_dt").agg(F.to_date(F.min("golden_time")).alias("floor_dt"))
-    # One row per run date: bounded by the requested range, not by the data.
-    if n_days <= 100_000:
-        floors = F.broadcast(floors)
     states = states.join(floors, "std_dt")
     ts = "timestamp_ntz"
     null = F.lit(None).cast(ts)

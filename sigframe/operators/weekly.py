@@ -9,7 +9,8 @@ week before.
 Both lists come out of one aggregate over ``struct(time, weekday, doc_id)``
 values, so they can never drift apart, and repeated landings of one
 document collapse inside the same aggregate (copies are identical) instead
-of needing a separate shuffle by ``doc_id``.
+of needing a separate shuffle by ``doc_id``.  Lists are sorted per day and the
+days joined, so no task sorts a busy coin's whole week.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sigframe import defaults
 from sigframe.functions import calendar as cal
-from sigframe.functions.signals import COIN_KEY, complete_key, typed_signals, validate_signal_type, weekly_record_id
+from sigframe.functions.signals import COIN_KEY, complete_key, feeds_of, typed_signals, validate_signal_type, weekly_record_id
 from sigframe.sources import tables
 
 LIST_COLUMNS = ["id", "std_dt", "signal_type", *COIN_KEY, "signal_time_list", "signal_day_list"]
@@ -46,8 +47,11 @@ def _lists(events: DataFrame, label_col, extra_keys=()) -> DataFrame:
         F.col("doc_id").alias("doc"),
     )
     keys = [*extra_keys, "signal_type", *COIN_KEY]
-    grouped = events.withColumn("std_dt", label_col).groupBy("std_dt", *keys).agg(
+    days = events.withColumn("std_dt", label_col).groupBy("std_dt", *keys, F.to_date("created_time").alias("day")).agg(
         F.array_sort(F.collect_set(item)).alias("items"))
+    grouped = days.groupBy("std_dt", *keys).agg(
+        F.array_sort(F.collect_list(F.struct("day", "items"))).alias("days")).withColumn(
+        "items", F.flatten(F.transform("days", lambda x: x["items"])))
     return grouped.select(
         weekly_record_id(F.col("signal_type"), F.col("std_dt")).alias("id"),
         "std_dt",
@@ -70,6 +74,9 @@ def weekly_lists(signals: DataFrame, label, loaded_at=None, signal_types=None) -
     if signal_types is not None:
         for t in signal_types:
             validate_signal_type(t)
+        # The feed is a stored column, so this filter reaches the scan.
+        if "feed" in events.columns:
+            events = events.where(F.col("feed").isin(*feeds_of(signal_types)))
         events = events.where(F.col("signal_type").isin(*signal_types))
     out = _lists(events, cal.date_lit(label))
     if loaded_at is not None:

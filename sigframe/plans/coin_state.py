@@ -2,21 +2,19 @@
 
 The daily snapshots need, per coin, the latest golden cross, dead cross and
 pump with an event time before the end of the run date.  Recomputing that
-from the whole log every day scans all of history; instead the state of a
-run date ``e`` is stored (partition ``as_of=e``) together with the latest
-arrival time ``high_water`` it has seen, and the state of a later run date
-``d`` is
+from the whole log every day scans all of history.  On a log whose landings
+are told apart (:func:`sigframe.sources.tables.land_signal_log`) the state of
+a run date ``e`` is stored together with the landings it covers, and the state
+of a later run date ``d`` is
 
     max(state_e, maxima of documents with created_time < d + 1 day
-                  and ingested_at >= min(high_water_e, e + 1 day))
-
-Every document with an event time before ``d + 1 day`` is covered: either
-it arrived at or after that bound and is in the delta, or it arrived before
-it, so its event time is before ``e + 1 day`` and it was already in
-``state_e``.  Maxima are idempotent, so overlap between the two sides is
-harmless and reruns change nothing.  Only the delta is read from the log,
-which on a log partitioned by arrival date prunes to the last few days.
-Documents are assumed to be stamped with their arrival time when they land.
+                  that landed since, or arrived on e + 1 day or later)
+
+Every document with an event time before ``d + 1 day`` is covered: if its
+landing is in ``state_e`` and it arrived before ``e + 1 day``, so is its event.
+A document counts by when it landed, not by the arrival time it is stamped
+with, so late ones enter the next state.  Maxima are idempotent: overlap is
+harmless and reruns change nothing.  A log without landings is read whole.
 """
 
 from __future__ import annotations
@@ -31,7 +29,7 @@ from sigframe.functions.signals import COIN_KEY, typed_signals
 from sigframe.operators import state
 from sigframe.sources import sinks, tables
 
-STATE_COLUMNS = [*COIN_KEY, "golden_time", "dead_time", "pump_time", "high_water"]
+STATE_COLUMNS = [*COIN_KEY, "golden_time", "dead_time", "pump_time"]
 
 
 def state_path(store: str) -> str:
@@ -48,36 +46,35 @@ def previous_state_date(spark: SparkSession, store: str, run_date) -> dt.date |
     return row[0]
 
 
+def landings_path(store: str) -> str:
+    return f"{store}/coin_state_landings"
+
+
 def update_coin_state(spark: SparkSession, log: DataFrame, store: str, run_date) -> DataFrame:
     """Compute, store and return the per-coin state as of ``run_date``.
 
-    Columns: the triple, golden_time, dead_time, pump_time, high_water.
+    Columns: the triple, golden_time, dead_time, pump_time.
     """
     d = cal.as_date(run_date)
-    prev_date = previous_state_date(spark, store, d)
-    typed = typed_signals(log)
+    told_apart = tables.LANDING_PARTITION in log.columns
+    prev_date = previous_state_date(spark, store, d) if told_apart else None
+    # Listed before the documents are read: a landing in between is read again next time.
+    landings = sinks.materialize(log.select(tables.LANDING_PARTITION).distinct()) if told_apart else None
     if prev_date is None:
-        current = state.coin_signal_state(typed, d)
-        high_water = log.agg(F.max("ingested_at")).scalar()
-        current = current.withColumn("high_water", high_water)
+        current = state.coin_signal_state(typed_signals(log), d)
     else:
-        prev = spark.read.parquet(state_path(store)).where(F.col("as_of") == cal.date_lit(prev_date)).select(
-            *STATE_COLUMNS)
-        prev_high = prev.agg(F.max("high_water")).first()[0]
-        since = dt.datetime.combine(prev_date + dt.timedelta(days=1), dt.time())
-        if prev_high is not None:
-            since = min(since, prev_high)
-        arrived = tables.arrived_since(log, since)
-        delta = state.coin_signal_state(typed_signals(arrived), d)
-        delta_high = arrived.agg(F.max("ingested_at")).scalar()
-        merged = prev.drop("high_water").unionByName(delta).groupBy(*COIN_KEY).agg(
-            F.max("golden_time").alias("golden_time"),
-            F.max("dead_time").alias("dead_time"),
-            F.max("pump_time").alias("pump_time"),
-        )
-        high = F.greatest(cal.ntz_lit(prev_high) if prev_high is not None else F.lit(None).cast("timestamp_ntz"),
-                          delta_high)
-        current = merged.withColumn("high_water", high)
+        prev = spark.read.parquet(state_path(store)).where(F.col("as_of") == cal.date_lit(prev_date))
+        covered = spark.read.parquet(landings_path(store)).where(F.col("as_of") == cal.date_lit(prev_date))
+        # One value per landing, so that covered partitions are skipped.
+        known = [row[0] for row in covered.select(tables.LANDING_PARTITION).collect()]
+        since = prev_date + dt.timedelta(days=1)
+        new = log.where(~F.col(tables.LANDING_PARTITION).isin(known)
+                        | (F.col(tables.ARRIVAL_PARTITION) >= cal.date_lit(since)))
+        delta = state.coin_signal_state(typed_signals(new), d)
+        current = prev.select(*STATE_COLUMNS).unionByName(delta.select(*STATE_COLUMNS)).groupBy(*COIN_KEY).agg(
+            *[F.max(c).alias(c) for c in ("golden_time", "dead_time", "pump_time")])
     current = sinks.materialize(current.select(*STATE_COLUMNS).withColumn("as_of", cal.date_lit(d)))
-    sinks.write_partitions(current, state_path(store), ["as_of"])
+    if told_apart:
+        sinks.write_partitions(landings.withColumn("as_of", cal.date_lit(d)), landings_path(store), ["as_of"])
+        sinks.write_partitions(current, state_path(store), ["as_of"])
     return current.drop("as_of")

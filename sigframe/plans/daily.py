@@ -34,7 +34,7 @@ def run_daily_job(spark: SparkSession, log: DataFrame, store: str, run_date, loa
     Returns the four snapshots of ``run_date`` in one long table.
     """
     staging.write_staged_day(staging.stage_daily_signals(log, run_date), f"{store}/history")
-    coin_state = update_coin_state(spark, log, store, run_date).drop("high_water")
+    coin_state = update_coin_state(spark, log, store, run_date)
     parts = {
         "awaiting_golden_cross": state.awaiting_golden_cross_from_state(coin_state, run_date, loaded_at),
         "golden_cross_state": state.golden_cross_state_from_state(coin_state, run_date, loaded_at),

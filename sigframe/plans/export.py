@@ -3,8 +3,8 @@
 Steps, in order: header table, then the time and day detail tables, then
 the time and day marts.  The label's kept documents are read and
 checkpointed once and every table is projected from them.  All tables are
-partitioned by label and signal type, so rerunning a label replaces its
-rows and a type without documents leaves the others untouched.  A JDBC
+partitioned by label, so rerunning a label replaces all its rows, those of a
+type whose documents were withdrawn included.  A JDBC
 target can receive the same tables as appends.
 """
 
@@ -19,7 +19,7 @@ from sigframe.functions.signals import RELATIONAL_KEY
 from sigframe.operators import export
 from sigframe.sources import relational, sinks, tables
 
-PARTITIONS = ["std_dt", "signal_type"]
+PARTITIONS = ["std_dt"]
 
 
 def export_tables(kept: DataFrame) -> dict[str, DataFrame]:

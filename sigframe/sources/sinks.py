@@ -16,6 +16,8 @@ intermediate data; a job never falls back to a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,9 +63,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def write_partitions(df: DataFrame, path: str, partition_by, fmt: str = "parquet") -> None:
-    """Write ``df`` into ``path``, replacing only the partitions it holds."""
+    """Write ``df`` into ``path``, replacing only the partitions it holds.
+
+    Rows are gathered by partition first, so a partition gets as many files
+    as its size needs and not one from every task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .format(fmt)
@@ -79,10 +85,28 @@ def append_rows(df: DataFrame, path: str, partition_by=(), fmt: str = "parquet")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds data; a folder left by an empty write doesn't count."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    if not fs.exists(hpath):
+        return False
+    # Spark skips names that begin like these, unless they name a partition.
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return any("=" in name or not name.startswith(("_", ".")) for name in names)
+
+
+def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path`` with a declared schema; no rows before its first write."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def written(df: DataFrame, path: str, partition_by) -> DataFrame:
+    """Write ``df`` by partitions and return the table as stored, columns in the same order."""
+    write_partitions(df, path, partition_by)
+    return read_table(df.sparkSession, path, df.schema).select(*df.columns)
 
 
 def replace_snapshot(df: DataFrame, path: str, on_empty: str = "keep", fmt: str = "parquet") -> bool:
@@ -123,6 +147,7 @@ def merge_into(
     order_by=(),
     partition_by=(),
     fmt: str = "parquet",
+    partition_from_key: bool = False,
 ) -> None:
     """Upsert ``updates`` into the table at ``path`` by ``key`` (nulls equal).
 
@@ -130,7 +155,9 @@ def merge_into(
     among stored and incoming rows alike, so replaying an older load never
     overwrites a newer one; without it, incoming rows replace stored rows of
     equal key.  When the table is partitioned, only partitions holding an
-    incoming key are rewritten.
+    incoming key are rewritten, so a key must stay in its partition:
+    ``partition_from_key`` says that the partition columns follow from the
+    key; otherwise a key that moves is rejected before anything is written.
     """
     incoming = latest_per_key(updates, key, order_by) if order_by else updates.dropDuplicates(list(key))
     if not table_exists(spark, path):
@@ -140,6 +167,12 @@ def merge_into(
             incoming.write.mode("overwrite").format(fmt).save(path)
         return
     stored = spark.read.format(fmt).load(path)
+    if partition_by and not partition_from_key and not set(partition_by) <= set(key):
+        before = stored.select(*[F.col(c).alias(f"_{c}") for c in (*key, *partition_by)])
+        same_key = [before[f"_{c}"].eqNullSafe(incoming[c]) for c in key]
+        stays = reduce(and_, [F.col(f"_{c}").eqNullSafe(F.col(c)) for c in partition_by])
+        if not before.join(incoming, reduce(and_, same_key)).where(~stays).isEmpty():
+            raise ValueError("a key of the update is stored in another partition")
     if partition_by:
         touched = incoming.select(*partition_by).distinct()
         stored = stored.join(touched, list(partition_by), "left_semi")
@@ -147,11 +180,9 @@ def merge_into(
     if order_by:
         merged = latest_per_key(stored.unionByName(incoming), key, order_by)
     else:
-        cond = None
-        for c in key:
-            term = stored[c].eqNullSafe(incoming[c])
-            cond = term if cond is None else cond & term
-        merged = stored.join(incoming, cond, "left_anti").unionByName(incoming)
+        stored = stored.dropDuplicates(list(key))
+        same_key = reduce(and_, [stored[c].eqNullSafe(incoming[c]) for c in key])
+        merged = stored.join(incoming, same_key, "left_anti").unionByName(incoming)
     merged = materialize(merged)
     if partition_by:
         write_partitions(merged, path, partition_by, fmt)

@@ -8,6 +8,7 @@ Tables live as ``<folder>/<name>.parquet``.  Other formats readable by
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from sigframe.functions import calendar as cal
 
 # Partition column of a landed log: the calendar date of ``ingested_at``.
 ARRIVAL_PARTITION = "ingested_dt"
+# Partition column below it: the call that landed the documents.
+LANDING_PARTITION = "landing"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -62,36 +65,33 @@ def distinct_documents(log: DataFrame) -> DataFrame:
 
     Repeated landings of a document are byte-for-byte copies, so which copy
     survives does not matter.  Callers should filter and project first so
-    that the shuffle by ``doc_id`` moves only the rows and columns they need.
+    that the shuffle moves only the rows and columns they need.
     """
-    return log.dropDuplicates(["doc_id"])
-
+    return log.drop(LANDING_PARTITION).distinct()
 
 
 def land_signal_log(docs: DataFrame, path: str) -> None:
     """Append landed documents to a log partitioned by arrival date.
 
     Arrival-date partitions are append-only and let readers that only need
-    recent arrivals, or one event day, skip the rest of the log.
+    recent arrivals, or one event day, skip the rest of the log.  Below them,
+    each call has partitions of its own, by which a reader can tell what it
+    hasn't read yet: a document may land long after the arrival time it is
+    stamped with.
     """
-    docs.withColumn(ARRIVAL_PARTITION, F.to_date("ingested_at")).write.mode("append").partitionBy(
-        ARRIVAL_PARTITION).parquet(path)
+    landing = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    docs.withColumn(ARRIVAL_PARTITION, F.to_date("ingested_at")).withColumn(LANDING_PARTITION, F.lit(landing)).hint(
+        "rebalance", F.col(ARRIVAL_PARTITION)).write.mode("append").partitionBy(
+        ARRIVAL_PARTITION, LANDING_PARTITION).parquet(path)
 
 
 def read_landed_log(spark: SparkSession, path: str) -> DataFrame:
-    """A landed log with the declared schema plus its arrival-date partition."""
-    schema = T.StructType([*schemas.SIGNAL_LOG.fields, T.StructField(ARRIVAL_PARTITION, T.DateType(), True)])
+    """A landed log with the declared schema plus its partition columns."""
+    schema = T.StructType([*schemas.SIGNAL_LOG.fields, T.StructField(ARRIVAL_PARTITION, T.DateType(), True),
+                           T.StructField(LANDING_PARTITION, T.StringType(), True)])
     return spark.read.schema(schema).parquet(path)
 
 
-def arrived_since(log: DataFrame, since: dt.datetime) -> DataFrame:
-    """Documents with ``ingested_at >= since``; prunes arrival partitions when present."""
-    rows = log.where(F.col("ingested_at") >= cal.ntz_lit(since))
-    if ARRIVAL_PARTITION in log.columns:
-        rows = rows.where(F.col(ARRIVAL_PARTITION) >= cal.date_lit(since.date()))
-    return rows
-
-
 def arrived_on_or_after(log: DataFrame, day: dt.date) -> DataFrame:
     """Partition-level lower bound on arrival, a no-op for an unpartitioned log.
 

@@ -3,12 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sigframe import schemas
-from sigframe.functions import calendar as cal
-
-ARRIVAL = "_arrival"
 
 
 def read_log_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
@@ -18,15 +14,3 @@ def read_log_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(source_dir)
-
-
-def distinct_arrivals(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop repeated landings of a document.
-
-    Copies of a document are byte-for-byte equal, arrival time included, so
-    a watermark on arrival time bounds the de-duplication state to ``delay``
-    worth of document ids while catching every copy.  Event-time lateness
-    plays no part here: an event that arrives two months late is still new.
-    """
-    arrived = stream.withColumn(ARRIVAL, cal.timestamp_as_utc_instant(F.col("ingested_at")))
-    return arrived.withWatermark(ARRIVAL, delay).dropDuplicatesWithinWatermark(["doc_id"])

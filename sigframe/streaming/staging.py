@@ -1,11 +1,11 @@
 """Continuous daily staging.
 
 Newly landed documents are staged into day partitions of their event date,
-late arrivals included (a batch rerun of a day would otherwise be needed
-to pick them up).  The Parquet file sink commits each micro-batch exactly
-once through its metadata log, so a stop and restart neither loses nor
-duplicates a document.  Documents without an event time cannot be placed in
-a day and are written to a separate rejects table.
+however late they arrive.  Each micro-batch keeps the documents that its
+event days don't hold yet and writes them into partitions of its own, (event
+day, batch).  A batch that is replayed after a stop rewrites those partitions,
+so no document is lost or stored twice.  Documents without an event time
+cannot be placed in a day and are written to a separate rejects table.
 """
 
 from __future__ import annotations
@@ -16,31 +16,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sigframe import schemas
 from sigframe.operators.staging import with_calendar_columns
-from sigframe.streaming.source import ARRIVAL, distinct_arrivals, read_log_stream
+from sigframe.sources import sinks, tables
+from sigframe.streaming.source import read_log_stream
 
+BATCH = "_batch"
 STAGED_COLUMNS = ["doc_id", *schemas.CALENDAR_COLUMNS, *schemas.STAGED_LOG_COLUMNS]
 
 
-def staged_stream(arrivals: DataFrame) -> DataFrame:
-    rows = arrivals.where(F.col("created_time").isNotNull()).drop(ARRIVAL)
+def staged_rows(batch: DataFrame) -> DataFrame:
+    """The staged form of a batch's documents that have an event time, once each."""
+    rows = tables.distinct_documents(batch.where(F.col("created_time").isNotNull()))
     return with_calendar_columns(rows).select(*STAGED_COLUMNS)
 
 
+def stage_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Add the documents of a micro-batch that the staged table lacks."""
+    spark, rows = batch.sparkSession, staged_rows(batch)
+    if sinks.table_exists(spark, table_dir):
+        # One value per event day of the batch, so that only those days are read.
+        days = [r.std_dt for r in rows.select("std_dt").distinct().collect()]
+        held = spark.read.parquet(table_dir).where(F.col("std_dt").isin(days) & (F.col(BATCH) != batch_id))
+        rows = rows.join(held.select("std_dt", "doc_id"), ["std_dt", "doc_id"], "left_anti").select(*STAGED_COLUMNS)
+    sinks.write_partitions(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), table_dir, ["std_dt", BATCH])
+
+
 def start_daily_staging(spark: SparkSession, source_dir: str, table_dir: str, rejects_dir: str,
                         checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, dedupe_delay: str = "1 day") -> list[StreamingQuery]:
+                        available_now: bool = True) -> list[StreamingQuery]:
     """Start the staging query and the rejects query; returns both.
 
-    Rejects are set aside as they land, without de-duplication state: they
-    are kept for inspection, not counted.
+    Rejects are set aside as they land, copies included: they are kept for
+    inspection, not counted.
     """
     raw = read_log_stream(spark, source_dir, max_files_per_trigger)
-    arrivals = distinct_arrivals(raw, dedupe_delay)
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     staged = (
-        staged_stream(arrivals).writeStream.format("parquet").outputMode("append")
-        .option("path", table_dir).option("checkpointLocation", f"{checkpoint_dir}/staged")
-        .partitionBy("std_dt").trigger(**trigger).start()
+        raw.writeStream.foreachBatch(lambda batch, batch_id: stage_batch(batch, batch_id, table_dir))
+        .option("checkpointLocation", f"{checkpoint_dir}/staged").trigger(**trigger).start()
     )
     rejects = (
         raw.where(F.col("created_time").isNull())
@@ -52,8 +64,9 @@ def start_daily_staging(spark: SparkSession, source_dir: str, table_dir: str, re
 
 
 def read_staged(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The staged table with the staged column order."""
-    return spark.read.parquet(table_dir).select(*STAGED_COLUMNS)
+    """The staged table with the staged column order; no rows before the first document."""
+    schema = staged_rows(spark.createDataFrame([], schemas.SIGNAL_LOG)).schema
+    return sinks.read_table(spark, table_dir, schema).select(*STAGED_COLUMNS)
 
 
 def run_stream_daily_signals(spark: SparkSession, source_dir: str, work_dir: str,

@@ -20,6 +20,9 @@ from sigframe.streaming.source import read_log_stream
 
 STATE_COLUMNS = [*COIN_KEY, "golden_cross_time", "dead_cross_time", "state"]
 
+STATE_SCHEMA = (", ".join(f"{c} string" for c in COIN_KEY)
+                + ", golden_cross_time timestamp_ntz, dead_cross_time timestamp_ntz, state string, _bucket int")
+
 
 def latest_crosses(stream: DataFrame) -> DataFrame:
     rows = typed_signals(stream).where(F.col("signal_type").isin("goldencross", "deadcross"))
@@ -41,7 +44,8 @@ def with_state(df: DataFrame, buckets: int) -> DataFrame:
 def start_cross_state(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                       max_files_per_trigger: int | None = None, buckets: int = 16):
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.merge_into(spark, with_state(batch, buckets), table_dir, key=COIN_KEY, partition_by=("_bucket",))
+        sinks.merge_into(spark, with_state(batch, buckets), table_dir, key=COIN_KEY, partition_by=("_bucket",),
+                         partition_from_key=True)
 
     return (
         latest_crosses(read_log_stream(spark, source_dir, max_files_per_trigger))
@@ -54,4 +58,4 @@ def run_stream_latest_cross_state(spark: SparkSession, source_dir: str, work_dir
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     start_cross_state(spark, source_dir, f"{work_dir}/state", f"{work_dir}/checkpoints/state",
                       max_files_per_trigger).awaitTermination()
-    return spark.read.parquet(f"{work_dir}/state").select(*STATE_COLUMNS)
+    return sinks.read_table(spark, f"{work_dir}/state", STATE_SCHEMA).select(*STATE_COLUMNS)

@@ -1,5 +1,6 @@
 """Whole runs: ordering, reruns and empty results."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -116,3 +117,44 @@ def test_arrival_partitioned_log_gives_same_results_and_prunes(spark):
         got = update_coin_state(spark, landed, store, day).select(*cols)
         want = state.coin_signal_state(state.typed_signals(flat), day).select(*cols)
         assert Counter(got.collect()) == Counter(want.collect())
+
+
+def _signals(spark, rows):
+    """Cross documents of one made-up coin from (id, cross type, event time, arrival time)."""
+    from sigframe import schemas
+
+    at = dt.datetime.fromisoformat
+    names = schemas.SIGNAL_LOG.names
+    full = [dict(doc_id=i, feed="cross", cross_type=c, coin_code="KRW-A", korea_name="a", english_name="A",
+                 created_time=at(t), ingested_at=at(a)) for i, c, t, a in rows]
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in full], schemas.SIGNAL_LOG)
+
+
+def test_late_landing_enters_the_next_snapshot(spark):
+    landed, store = sinks.new_work_dir(spark, "late-log"), sinks.new_work_dir(spark, "late-store")
+    tables.land_signal_log(_signals(spark, [("g", "goldencross", "2025-04-01 10:00", "2025-04-01 10:01")]), landed)
+    waiting = lambda day: daily.run_daily_job(spark, tables.read_landed_log(spark, landed), store, day, day + " 23:59:59").where(
+        "snapshot = 'awaiting_golden_cross'").count()
+    assert waiting("2025-04-09") == 0
+    tables.land_signal_log(_signals(spark, [("d", "deadcross", "2025-04-04 10:00", "2025-04-04 10:01")]), landed)
+    assert waiting("2025-04-10") == 1
+
+
+def test_daily_job_after_a_day_without_signals(spark):
+    store = sinks.new_work_dir(spark, "first-day-empty")
+    landed = sinks.new_work_dir(spark, "first-day-log")
+    tables.land_signal_log(_signals(spark, [("d", "deadcross", "2025-04-10 10:00", "2025-04-10 10:01"),
+                                            ("g", "goldencross", "2025-04-10 09:00", "2025-04-10 09:01")]), landed)
+    log = tables.read_landed_log(spark, landed)
+    assert daily.run_daily_job(spark, log, store, "2025-04-09", "2025-04-10 00:00:00").count() == 0
+    assert daily.run_daily_job(spark, log, store, "2025-04-10", "2025-04-11 00:00:00").count() > 0
+
+
+def test_export_rerun_drops_withdrawn_type(spark):
+    docs = tables.weekly_signal_doc(spark, sf_dir("sf0.01"))
+    store = sinks.new_work_dir(spark, "export-withdrawn")
+    export.run_export_job(spark, docs, store, defaults.EXPORT_LABEL)
+    export.run_export_job(spark, docs.where("collection <> 'week_vol_time'"), store, defaults.EXPORT_LABEL)
+    for name in ("week_info", "week_time_dtl", "week_day_dtl", "week_signal_time", "week_signal_day"):
+        stored = spark.read.parquet(f"{store}/{name}")
+        assert stored.where("signal_type = 'vol'").isEmpty() and not stored.isEmpty()

@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sigframe.operators import documents, export
@@ -96,3 +97,35 @@ def test_other_writers(spark):
     export_plan.write_archive_mart(mart, root + "/mart")
     export_plan.write_archive_mart(mart, root + "/mart")
     assert spark.read.parquet(root + "/mart").count() == mart.count()
+
+
+def test_upsert_into_the_archived_headers_leaves_one_row_per_id(spark):
+    folder = sf_dir("odd")
+    header, docs = tables.week_header(spark, folder), tables.weekly_signal_doc(spark, folder)
+    path = sinks.new_work_dir(spark, "archived-headers")
+    header.unionByName(header.limit(3)).write.parquet(path)
+    export.upsert_week_headers(spark, docs, path)
+    stored = spark.read.parquet(path)
+    assert stored.columns == header.columns
+    wanted = header.select("id").union(documents.kept_documents(docs).select("doc_id")).distinct().count()
+    assert stored.count() == stored.select("id").distinct().count() == wanted
+
+
+def test_merge_into_rejects_a_key_that_moves(spark):
+    path = sinks.new_work_dir(spark, "merge-move")
+    row = lambda part: spark.createDataFrame([("a", "x", part, 1, dt.datetime(2024, 1, 1))], SCHEMA)
+    sinks.merge_into(spark, row(1), path, key=("k1", "k2"), partition_by=("part",))
+    with pytest.raises(ValueError):
+        sinks.merge_into(spark, row(2), path, key=("k1", "k2"), partition_by=("part",))
+    assert _rows(spark, path) == Counter({("a", "x", 1, 1): 1})
+
+
+def test_partitions_get_few_files(spark):
+    path = sinks.new_work_dir(spark, "few-files")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.write_partitions(spark.range(0, 4000, 1, 16).withColumn("part", F.col("id") % 20), path, ["part"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len(spark.read.parquet(path).inputFiles()) == 20

@@ -1,9 +1,11 @@
 """Streaming queries: final state equals the batch definition, across a restart."""
 
+import datetime as dt
 import os
 from collections import Counter
 import uuid
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -51,7 +53,6 @@ def test_stream_survives_restart(spark, log_table, run, sql):
     work = _local_work(spark, "stream-" + uuid.uuid4().hex[:6])
     landing = os.path.join(work, "landing")
     first, second = log_table.slice(0, log_table.num_rows // 2), log_table.slice(log_table.num_rows // 2)
-    import pyarrow as pa
     ordered = pa.concat_tables([first, second]).sort_by("ingested_at")
     half = ordered.num_rows // 2
     _land(ordered.slice(0, half), landing, 3)
@@ -69,8 +70,6 @@ def test_stream_survives_restart(spark, log_table, run, sql):
 
 
 def test_period_emitted_once_and_amended_when_later(spark):
-    import datetime as dt
-
     from pyspark.sql import functions as F
 
     from sigframe.streaming.closing import PeriodCloser
@@ -120,3 +119,41 @@ def test_streams_equal_batch_operators(spark, log_table):
         return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
 
     assert as_rows(weeks) == as_rows(rollup.select(*weeks.columns))
+
+
+def _document(doc_id, event, arrival, feed="cross", cross_type="deadcross"):
+    """A signal document made up for the test."""
+    at = lambda text: None if text is None else dt.datetime.fromisoformat(text)
+    return {"doc_id": doc_id, "feed": feed, "cross_type": cross_type, "coin_code": "KRW-A", "korea_name": "a",
+            "english_name": "A", "created_time": at(event), "ingested_at": at(arrival)}
+
+
+def _land_rows(log_table, landing, name, order, rows):
+    os.makedirs(landing, exist_ok=True)
+    path = os.path.join(landing, name)
+    pq.write_table(pa.Table.from_pylist(rows, schema=log_table.schema), path)
+    os.utime(path, (1_700_000_000 + order, 1_700_000_000 + order))
+
+
+def test_document_landing_days_late_is_staged_once(spark, log_table):
+    work = _local_work(spark, "late")
+    landing = os.path.join(work, "landing")
+    late = _document("d2", "2025-04-05 10:00", "2025-04-05 10:01")
+    _land_rows(log_table, landing, "a.parquet", 0, [_document("d1", "2025-04-10 10:00", "2025-04-10 10:01")])
+    _land_rows(log_table, landing, "b.parquet", 1, [late, late, _document("d3", "2025-04-10 11:00", "2025-04-10 11:01")])
+    _land_rows(log_table, landing, "c.parquet", 2, [late])
+    staged = run_stream_daily_signals(spark, landing, work, 1)
+    assert sorted(r.doc_id for r in staged.collect()) == ["d1", "d2", "d3"]
+
+
+@pytest.mark.parametrize("run,column,rows", [
+    (run_stream_daily_signals, "doc_id", 1), (run_stream_weekly_signals, "coin_code", 1),
+    (run_stream_signal_counts, "signal_type", 1), (run_stream_latest_cross_state, "coin_code", 1)],
+    ids=["daily", "weekly", "counts", "state"])
+def test_stream_survives_a_first_batch_without_usable_rows(spark, log_table, run, column, rows):
+    work = _local_work(spark, "empty-first")
+    landing = os.path.join(work, "landing")
+    _land_rows(log_table, landing, "a.parquet", 0, [_document("d0", None, "2025-04-10 10:01")])
+    assert run(spark, landing, work, 1).count() == 0
+    _land_rows(log_table, landing, "b.parquet", 1, [_document("d1", "2025-04-10 10:00", "2025-04-10 10:01")])
+    assert run(spark, landing, work, 1).select(column).count() == rows
