@@ -42,9 +42,12 @@ def test_sequence_windows_are_partitioned_by_time_bucket(spark):
     assert any("_b" in e for e in event_exchanges)
 
 
-def test_weekly_lists_need_one_shuffle(spark):
-    plan = _plan(weekly.weekly_lists(_signals(spark), defaults.WEEK_LABEL))
-    assert plan.count("Exchange hashpartitioning") == 1
+def test_weekly_lists_are_sorted_per_day_first(spark):
+    plan = _plan(weekly.weekly_lists(_signals(spark), defaults.WEEK_LABEL, signal_types=["vol"]))
+    # From the top down: the days of a record meet after each has been built.
+    records, days = re.findall(r"Exchange hashpartitioning\((.*)\), ENSURE", plan)
+    assert "day#" in days and "day#" not in records
+    assert "EqualTo(feed,vol)" in plan
 
 
 def test_global_numbering_moves_no_rows_to_one_partition(spark):
