@@ -263,16 +263,21 @@ def upsert_week_headers(spark, docs: DataFrame, header_path: str) -> None:
 # Entry points over a table folder ----------------------------------------------
 
 
+def _stored(rows, name):
+    """Write a label's rows into a fresh work folder, replacing the label, and return them as stored."""
+    return sinks.written(rows, sinks.new_work_dir(rows.sparkSession, name), ["std_dt"])
+
+
 def run_week_info_export(spark, folder, label=defaults.EXPORT_LABEL):
-    return week_info_export(tables.weekly_signal_doc(spark, folder), label)
+    return _stored(week_info_export(tables.weekly_signal_doc(spark, folder), label), "week-info-export")
 
 
 def run_week_time_detail_export(spark, folder, label=defaults.EXPORT_LABEL):
-    return week_time_detail_export(tables.weekly_signal_doc(spark, folder), label)
+    return _stored(week_time_detail_export(tables.weekly_signal_doc(spark, folder), label), "week-time-detail-export")
 
 
 def run_week_day_detail_export(spark, folder, label=defaults.EXPORT_LABEL):
-    return week_day_detail_export(tables.weekly_signal_doc(spark, folder), label)
+    return _stored(week_day_detail_export(tables.weekly_signal_doc(spark, folder), label), "week-day-detail-export")
 
 
 def run_week_signal_time_from_log(spark, folder, label=defaults.WEEK_LABEL):
@@ -284,11 +289,13 @@ def run_week_signal_day_from_log(spark, folder, label=defaults.WEEK_LABEL):
 
 
 def run_week_signal_time_mart(spark, folder, label=defaults.ARCHIVE_LABEL):
-    return week_signal_time_mart(tables.week_header(spark, folder), tables.week_time_dtl(spark, folder), label)
+    mart = week_signal_time_mart(tables.week_header(spark, folder), tables.week_time_dtl(spark, folder), label)
+    return _stored(mart, "week-signal-time-mart")
 
 
 def run_week_signal_day_mart(spark, folder, label=defaults.ARCHIVE_LABEL):
-    return week_signal_day_mart(tables.week_header(spark, folder), tables.week_day_dtl(spark, folder), label)
+    mart = week_signal_day_mart(tables.week_header(spark, folder), tables.week_day_dtl(spark, folder), label)
+    return _stored(mart, "week-signal-day-mart")
 
 
 def run_ordered_week_signal_time(spark, folder, label=defaults.ARCHIVE_LABEL):

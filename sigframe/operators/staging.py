@@ -269,11 +269,16 @@ def read_feed_range(spark: SparkSession, folder: str, feed: str, direction: str
 
 
 def run_stage_daily_signals(spark, folder, run_date=defaults.RUN_DATE):
-    return stage_daily_signals(tables.signal_log(spark, folder), run_date)
+    """Stage the day into the history of a fresh work folder and return it as stored."""
+    staged = stage_daily_signals(tables.signal_log(spark, folder), run_date)
+    return sinks.written(staged, sinks.new_work_dir(spark, "history"), ["std_dt", "feed"])
 
 
 def run_dedupe_signal_log(spark, folder):
-    return dedupe_signal_log(tables.signal_log(spark, folder))
+    """Write the deduplicated log into a fresh work folder and return it as stored."""
+    path = sinks.new_work_dir(spark, "deduped-log")
+    write_deduped_log(tables.signal_log(spark, folder), path)
+    return sinks.read_table(spark, path, schemas.SIGNAL_LOG).select(*LOG_COLUMNS)
 
 
 def run_quarantine_invalid_signals(spark, folder):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sigframe import defaults
 from sigframe.functions import calendar as cal
 from sigframe.functions.signals import COIN_KEY, complete_key, feeds_of, typed_signals, validate_signal_type, weekly_record_id
-from sigframe.sources import tables
+from sigframe.sources import sinks, tables
 
 LIST_COLUMNS = ["id", "std_dt", "signal_type", *COIN_KEY, "signal_time_list", "signal_day_list"]
 
@@ -111,22 +111,27 @@ def _signals(spark: SparkSession, folder: str) -> DataFrame:
     return typed_signals(tables.signal_log(spark, folder))
 
 
+def _stored(records):
+    """Write records by label and type into a fresh work folder and return them as stored."""
+    return sinks.written(records, sinks.new_work_dir(records.sparkSession, "weekly"), ["std_dt", "signal_type"])
+
+
 def run_weekly_vol(spark, folder, label=defaults.WEEK_LABEL, loaded_at=defaults.WEEKLY_LOADED_AT):
-    return weekly_lists(_signals(spark, folder), label, loaded_at, ["vol"])
+    return _stored(weekly_lists(_signals(spark, folder), label, loaded_at, ["vol"]))
 
 
 def run_weekly_pumping(spark, folder, label=defaults.WEEK_LABEL, loaded_at=defaults.WEEKLY_LOADED_AT):
-    return weekly_lists(_signals(spark, folder), label, loaded_at, ["pumping"])
+    return _stored(weekly_lists(_signals(spark, folder), label, loaded_at, ["pumping"]))
 
 
 def run_weekly_golden_cross(spark, folder, label=defaults.WEEK_LABEL, loaded_at=defaults.WEEKLY_LOADED_AT):
-    return weekly_lists(_signals(spark, folder), label, loaded_at, ["goldencross"])
+    return _stored(weekly_lists(_signals(spark, folder), label, loaded_at, ["goldencross"]))
 
 
 def run_weekly_dead_cross(spark, folder, label=defaults.WEEK_LABEL, loaded_at=defaults.WEEKLY_LOADED_AT):
-    return weekly_lists(_signals(spark, folder), label, loaded_at, ["deadcross"])
+    return _stored(weekly_lists(_signals(spark, folder), label, loaded_at, ["deadcross"]))
 
 
 def run_backfill_weekly_rollups(spark, folder, first_label=defaults.BACKFILL_FIRST_LABEL,
                                 last_label=defaults.BACKFILL_LAST_LABEL):
-    return weekly_lists_for_labels(_signals(spark, folder), first_label, last_label)
+    return _stored(weekly_lists_for_labels(_signals(spark, folder), first_label, last_label))

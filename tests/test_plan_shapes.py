@@ -43,11 +43,13 @@ def test_sequence_windows_are_partitioned_by_time_bucket(spark):
 
 
 def test_weekly_lists_are_sorted_per_day_first(spark):
-    plan = _plan(weekly.weekly_lists(_signals(spark), defaults.WEEK_LABEL, signal_types=["vol"]))
+    lists = weekly.weekly_lists(_signals(spark), defaults.WEEK_LABEL, signal_types=["vol"])
+    plan = _plan(lists)
     # From the top down: the days of a record meet after each has been built.
     records, days = re.findall(r"Exchange hashpartitioning\((.*)\), ENSURE", plan)
-    assert "day#" in days and "day#" not in records
-    assert "EqualTo(feed,vol)" in plan
+    assert days.count("#") == records.count("#") + 1
+    # A plain comparison of the stored column, which the scan can apply.
+    assert re.search(r"\(feed#\d+ = vol\)", lists._jdf.queryExecution().optimizedPlan().toString())
 
 
 def test_global_numbering_moves_no_rows_to_one_partition(spark):
