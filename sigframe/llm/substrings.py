@@ -6,8 +6,8 @@ or more in the suffix tree of all texts.  No task can hold that tree, so it is
 cut by prefixes:
 
 1. Most suffixes are leaves near the root, whose prefix occurs nowhere else.
-   Every window contains a selected prefix (a minimiser); counting those finds
-   all windows that can't be repeated and leaves few suffixes.
+   Every window contains a selected prefix (a minimiser); a first, shallow
+   tree of those finds the windows that may be repeated and leaves few suffixes.
 2. The other suffixes go to the subtree of their prefix.  A prefix is
    ``PREFIX`` words long; the few that very many suffixes share are taken at
    full length instead, which splits their subtrees.
@@ -22,10 +22,12 @@ them is sent on.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,58 +35,73 @@ from sigframe.llm.storage import stored
 from sigframe.llm.wordprints import Fingerprints, WordCodes, minimisers, text_key
 
 PREFIX = 12
-#: A prefix is heavy with over one part in so many of all selected prefixes,
+#: A prefix is heavy with over one part in so many of all shared prefixes,
 #: so there are never more heavy prefixes than this.
 HEAVY_PARTS = 4096
 
 
+def _suffix_rows(keys: np.ndarray, at: np.ndarray, paths: np.ndarray, subtree: np.ndarray) -> pa.RecordBatch:
+    """Suffixes on their way to a subtree.
+
+    ``known`` suffixes have an equal one in the same batch.  One of them is
+    sent to the subtree, the others anywhere.
+    """
+    _, first, which, times = np.unique(paths, return_index=True, return_inverse=True, return_counts=True)
+    known = times[which] > 1
+    spare = known.copy()
+    spare[first] = False
+    subtree = np.where(spare, keys.view(np.uint64) + at.astype(np.uint64), subtree)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(subtree.view(np.int64)), pa.array(paths.view(np.int64)), pa.array(keys), pa.array(at.astype(np.int32)),
+         pa.array(known)], names=["subtree", "path", "key", "at", "known"])
+
+
+SUFFIX_SCHEMA = "subtree long, path long, key long, at int, known boolean"
+
+
 def _select_prefixes(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, prints = WordCodes(), Fingerprints()
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                part = batch.slice(start, 1024)
-                keys, prefixes, places = [], [], []
+            for start in range(0, batch.num_rows, 4096):
+                part, rows = batch.slice(start, 4096), []
                 for key, text in zip(part.column("key").to_pylist(), part.column("text")):
                     found = prints.runs(codes.of((text.as_py() or b"").split()), PREFIX)
                     at = np.unique(minimisers(found, words - PREFIX + 1))
-                    keys.append(np.full(len(at), key, np.int64))
-                    prefixes.append(found[at])
-                    places.append(at)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys)), pa.array(np.concatenate(places).astype(np.int32)),
-                     pa.array(np.concatenate(prefixes).view(np.int64))], names=["key", "at", "prefix"])
+                    rows.append((np.full(len(at), key, np.int64), at, found[at]))
+                keys, at, prefixes = map(np.concatenate, zip(*rows))
+                yield _suffix_rows(keys, at, prefixes, prefixes)
 
     return run
 
 
-def _send_suffixes(words: int, heavy: np.ndarray):
-    """The suffixes that may be repeated, each with the subtree it belongs to.
+def _pack_texts(words: int):
+    """Compress the texts that are long enough for a window, since each crosses the network once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = batch.filter(pc.greater_equal(pc.binary_length(batch.column("text")), 2 * words - 1))
+            packed = [zlib.compress(text.as_buffer(), 1) for text in part.column("text")]
+            yield pa.RecordBatch.from_arrays([part.column("key"), part.column("row_id"), pa.array(packed, pa.binary())],
+                                             names=["key", "row_id", "packed"])
 
-    ``known`` suffixes have an equal one in the same batch.  One of them is
-    sent to the subtree, the others anywhere.
-    """
+    return run
+
+
+def _select_suffixes(words: int, heavy: np.ndarray):
+    """The suffixes whose window may be repeated, each with the subtree of its prefix."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, prints = WordCodes(), Fingerprints()
         for batch in batches:
             for start in range(0, batch.num_rows, 4096):
-                part, found = batch.slice(start, 4096), []
-                for key, text, shared in zip(part.column("key").to_pylist(), part.column("text"), part.column("shared")):
-                    sequence = codes.of(text.as_py().split())
+                part, rows = batch.slice(start, 4096), []
+                for key, text, shared in zip(part.column("key").to_pylist(), part.column("packed"), part.column("shared")):
+                    sequence = codes.of(zlib.decompress(text.as_buffer()).split())
                     prefixes, windows = prints.runs(sequence, PREFIX), prints.runs(sequence, words)
                     # A window whose minimiser occurs only here occurs only here.
                     at = np.flatnonzero(np.isin(minimisers(prefixes, words - PREFIX + 1), shared.values.to_numpy()))
-                    found.append((np.full(len(at), key, np.int64), at, windows[at], prefixes[at]))
-                keys, at, windows, prefixes = map(np.concatenate, zip(*found))
-                _, first, which, times = np.unique(windows, return_index=True, return_inverse=True, return_counts=True)
-                known = times[which] > 1
-                subtree = np.where(np.isin(prefixes, heavy), windows, prefixes)
-                spare = known.copy()
-                spare[first] = False
-                subtree[spare] = keys[spare].view(np.uint64) + at[spare].astype(np.uint64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(subtree.view(np.int64)), pa.array(windows.view(np.int64)), pa.array(keys),
-                     pa.array(at.astype(np.int32)), pa.array(known)], names=["subtree", "path", "key", "at", "known"])
+                    rows.append((np.full(len(at), key, np.int64), at, windows[at], prefixes[at]))
+                keys, at, windows, prefixes = map(np.concatenate, zip(*rows))
+                yield _suffix_rows(keys, at, windows, np.where(np.isin(prefixes, heavy), windows, prefixes))
 
     return run
 
@@ -104,11 +121,17 @@ def _deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subtree, path, keys, at, known = rows
         same = (subtree[1:] == subtree[:-1]) & (path[1:] == path[:-1])
         deep = known | np.concatenate([[joined], same]) | np.concatenate([same, [False]])
-        yield pa.RecordBatch.from_arrays([pa.array(keys[:-1][deep[:-1]]), pa.array(at[:-1][deep[:-1]])], names=["key", "at"])
+        yield pa.RecordBatch.from_arrays([pa.array(x[:-1][deep[:-1]]) for x in (keys, at, path)], names=["key", "at", "path"])
         joined = bool(same[-1]) if len(same) else joined
         held = [column[-1:] for column in rows]
     if held is not None and (joined or held[4][0]):
-        yield pa.RecordBatch.from_arrays([pa.array(held[2]), pa.array(held[3])], names=["key", "at"])
+        yield pa.RecordBatch.from_arrays([pa.array(held[i]) for i in (2, 3, 1)], names=["key", "at", "path"])
+
+
+def below_deep_nodes(suffixes: DataFrame) -> DataFrame:
+    """key, at and path of the suffixes that share their whole path with another."""
+    return suffixes.repartition("subtree").sortWithinPartitions("subtree", "path").mapInArrow(
+        _deep_nodes, "key long, at int, path long")
 
 
 def repeated_windows(texts: DataFrame, words: int) -> DataFrame:
@@ -117,21 +140,18 @@ def repeated_windows(texts: DataFrame, words: int) -> DataFrame:
     ``texts`` has key, row_id and text.  ``starts`` are the positions of
     repeated windows, null if only whole copies of the text exist.
     """
-    selected = stored(texts.select("key", F.col("text").cast("binary").alias("text")).mapInArrow(
-        _select_prefixes(words), "key long, at int, prefix long"), "prefixes")
-    place = F.xxhash64("key", "at")
-    counts = selected.groupBy("prefix").agg(F.count("*").alias("n"), F.min(place).alias("low"), F.max(place).alias("high"))
-    shared = stored(counts.where("low <> high").select("prefix", "n"), "shared")
-    limit = selected.count() / HEAVY_PARTS
-    heavy = [row.prefix for row in shared.where(F.col("n") > limit).select("prefix").collect()]
-    live = selected.join(shared, "prefix").groupBy("key").agg(F.collect_set("at").alias("shared"))
+    prefixes = texts.select("key", F.col("text").cast("binary").alias("text")).mapInArrow(
+        _select_prefixes(words), SUFFIX_SCHEMA)
+    shared = stored(below_deep_nodes(prefixes), "prefixes")
+    limit = shared.count() / HEAVY_PARTS
+    heavy = [row.path for row in shared.groupBy("path").count().where(F.col("count") > limit).collect()]
+    live = shared.groupBy("key").agg(F.collect_set("at").alias("shared"))
     copies = texts.groupBy("key").agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
-    chosen = texts.join(live.join(copies, "key"), ["key", "row_id"]).select(
-        "key", F.col("text").cast("binary").alias("text"), "shared")
-    suffixes = chosen.mapInArrow(_send_suffixes(words, np.array(heavy, np.int64).view(np.uint64)),
-                                 "subtree long, path long, key long, at int, known boolean")
-    deep = suffixes.repartition("subtree").sortWithinPartitions("subtree", "path").mapInArrow(
-        _deep_nodes, "key long, at int")
+    packed = texts.select("key", "row_id", F.col("text").cast("binary").alias("text")).where("text IS NOT NULL").mapInArrow(
+        _pack_texts(words), "key long, row_id long, packed binary")
+    chosen = packed.join(live.join(copies, "key"), ["key", "row_id"]).select("key", "packed", "shared")
+    suffixes = chosen.mapInArrow(_select_suffixes(words, np.array(heavy, np.int64).view(np.uint64)), SUFFIX_SCHEMA)
+    deep = below_deep_nodes(suffixes)
     starts = deep.groupBy("key").agg(F.collect_set("at").alias("starts"))
     return starts.join(copies.where("copies > 1").select("key", "copies"), "key", "full")
 
