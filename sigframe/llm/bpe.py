@@ -14,6 +14,9 @@ import json
 import os
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import repeat
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,7 @@ from sigframe.sources.sinks import new_work_dir
 #: How byte-level BPE splits a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 LONG_WORD = 64
-HELD_WORDS = 300_000
+HELD_WORDS = 600_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -57,22 +60,28 @@ class Merges:
         for i, token in self.token_bytes.items():
             if len(token) == 1:
                 self.byte_ids[token[0]] = i
-        self.rules = {}
-        for rank, pair in enumerate(model["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.rules[vocab[left], vocab[right]] = (rank, vocab[left + right])
+        rules = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self.merged = [vocab[left + right] for left, right in rules]
+        self.ranks = {(vocab[left], vocab[right]): rank for rank, (left, right) in enumerate(rules)}
 
     def encode_word(self, word: bytes) -> list[int]:
         """Apply the merge rule of lowest rank, leftmost first, until none applies."""
         ids = [self.byte_ids[b] for b in word]
         if len(ids) > LONG_WORD:
             return self._encode_long(ids)
-        rules, never = self.rules, (len(self.rules), -1)
-        while len(ids) > 1:
-            (rank, merged), at = min((rules.get(pair, never), i) for i, pair in enumerate(zip(ids, ids[1:])))
-            if merged < 0:
+        rank_of, merged, never = self.ranks.get, self.merged, len(self.merged)
+        ranks = list(map(rank_of, zip(ids, ids[1:]), repeat(never)))
+        while ranks:
+            rank = min(ranks)
+            if rank == never:
                 break
-            ids[at:at + 2] = [merged]
+            at = ranks.index(rank)
+            ids[at] = merged[rank]
+            del ids[at + 1], ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((ids[at - 1], ids[at]), never)
+            if at < len(ranks):
+                ranks[at] = rank_of((ids[at], ids[at + 1]), never)
         return ids
 
     def _encode_long(self, ids: list[int]) -> list[int]:
@@ -83,18 +92,18 @@ class Merges:
 
         def offer(left: int) -> None:
             if left >= 0 and after[left] < end:
-                rule = self.rules.get((ids[left], ids[after[left]]))
-                if rule:
-                    heapq.heappush(heap, (rule[0], left, rule[1], ids[left], ids[after[left]]))
+                rank = self.ranks.get((ids[left], ids[after[left]]))
+                if rank is not None:
+                    heapq.heappush(heap, (rank, left, ids[left], ids[after[left]]))
 
         for i in range(end - 1):
             offer(i)
         while heap:
-            _, left, merged, first, second = heapq.heappop(heap)
+            rank, left, first, second = heapq.heappop(heap)
             right = after[left]
             if ids[left] != first or right >= end or ids[right] != second:
                 continue
-            ids[left], ids[right], after[left] = merged, -1, after[right]
+            ids[left], ids[right], after[left] = self.merged[rank], -1, after[right]
             if after[left] < end:
                 before[after[left]] = left
             offer(before[left])
@@ -124,7 +133,8 @@ class Encoder:
         new = list({word for words in split for word in words if word not in held})
         as_bytes = [word.encode() for word in new]
         for word, raw, ids in zip(new, as_bytes, self.lexicon.find(as_bytes)):
-            held[word] = np.array(self.merges.encode_word(raw) if ids is None else ids, "<u4").tobytes()
+            held[word] = ids.astype("<u4").tobytes() if ids is not None else pack(
+                f"<{len(merged := self.merges.encode_word(raw))}I", *merged)
         return [np.frombuffer(b"".join(map(held.__getitem__, words)), "<u4") for words in split]
 
 
@@ -176,21 +186,26 @@ def open_lexicon(name: str) -> Lexicon:
     return Lexicon(data[:len(data) // 8 * 8])
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, lexicon: str) -> Encoder:
+    """One encoder per worker, so that later tasks profit from the words of earlier ones."""
+    return Encoder(Merges(tokenizer_file), open_lexicon(lexicon))
+
+
 def _per_text(tokenizer_file: str, lexicon: str, columns: Callable[[Merges, list[np.ndarray]], list[pa.Array]],
               names: list[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = Merges(tokenizer_file)
-        encoder = Encoder(merges, open_lexicon(lexicon))
+        encoder = _encoder(tokenizer_file, lexicon)
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
                 ids = encoder.encode(part.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns(merges, ids)], names=["doc_id", *names])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns(encoder.merges, ids)], names=["doc_id", *names])
 
     return run
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, lexicon_words: int = 100_000) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, lexicon_words: int = 200_000) -> DataFrame:
     """doc_id, token_ids and n_tokens of every row of ``docs`` (doc_id, text).
 
     The ids are those of the tokenizer file's own library without added
@@ -217,7 +232,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, text string")
 
 
-def encoding_digests(docs: DataFrame, tokenizer_file: str, lexicon_words: int = 100_000) -> DataFrame:
+def encoding_digests(docs: DataFrame, tokenizer_file: str, lexicon_words: int = 200_000) -> DataFrame:
     """Token count and SHA-256 of the ids and of the decoded text, to compare encodings without moving them.
 
     Ids are hashed as little-endian unsigned 32-bit integers.
