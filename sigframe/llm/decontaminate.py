@@ -11,7 +11,11 @@ is skipped.  Only the posting lists of the remaining blocks are read.  This is
 the skipping rule of block-max WAND, applied to all passages of a batch at once.
 
 Retrieved items are verified: the passage must hold most five-word shingles
-of the item's question and of its answer, which is the item's last sentence.
+of the item, and the words of its question and of its answer, which is the
+item's last sentence, in order.  One changed word breaks five shingles, which
+can be most of a short item, so an item with a single changed word counts as
+held whatever its shingles say.  A one-word answer must be there as it is.
+Question and answer may also stand apart, each with most of its own shingles.
 
 Large benchmarks are indexed in parts of bounded size, each of which all texts
 are held against.
@@ -53,6 +57,19 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return [word for s in sentences[:-1] for word in s], sentences[-1]
 
 
+def edits_by_end(part: np.ndarray, passage: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Fewest words changed, added or lost between ``part`` and a stretch of the passage, by the stretch's end.
+
+    ``start`` holds what it costs to begin at each position.
+    """
+    costs, at = start, np.arange(len(passage) + 1)
+    for word in part:
+        lost = costs + 1
+        lost[1:] = np.minimum(lost[1:], costs[:-1] + (passage != word))
+        costs = np.minimum.accumulate(lost - at) + at
+    return costs
+
+
 class ItemIndex:
     """An inverted index of benchmark items with the largest weight of each word and block."""
 
@@ -122,12 +139,36 @@ class ItemIndex:
                 item_id, question, answer = self.items[item]
                 begin = (passage - first[text]) * self.chunk
                 held = words[text][begin:begin + 2 * self.chunk]
-                overlaps = [self._overlap(part, held) for part in (question, answer)]
-                if min(overlaps) >= self.min_overlap:
+                overlaps = self._held(question, answer, held)
+                if overlaps:
                     best = (float(scores[item - block * BLOCK_ITEMS]), *overlaps)
                     found[text][item_id] = max(best, found[text].get(item_id, best))
         return found
 
+    def _held(self, question: list[str], answer: list[str], passage: list[str]) -> tuple[float, float] | None:
+        """The shares of question and answer that the passage holds, or None if it doesn't hold the item."""
+        apart = self._overlap(question, passage), self._overlap(answer, passage)
+        if min(apart) >= self.min_overlap:
+            return apart
+        item = question + answer
+        most = self._overlap(item, passage) >= self.min_overlap
+        one_may_change = len(item) - 1 >= self.min_overlap * len(item)
+        if not most and not (one_may_change and len(set(item).difference(passage)) <= 1):
+            return None
+        there, asked, answered = (np.array([self.terms.get(word, -1) for word in ws], np.int64)
+                                  for ws in (passage, question, answer))
+        costs = edits_by_end(asked, there, np.zeros(len(there) + 1, np.int64))
+        edits = [int(costs.min()), 0]
+        if apart[1] < 1:
+            edits[1] = int(edits_by_end(answered, there, costs).min()) - edits[0]
+        for part, changed, least in zip((question, answer), edits, (1, len(answer) > 1)):
+            if changed > max((1 - self.min_overlap) * len(part), least):
+                return None
+        if not most and sum(edits) > 1:
+            return None
+        return tuple(max(share, 1 - changed / max(len(part), 1))
+                     for share, changed, part in zip(apart, edits, (question, answer)))
+
     @staticmethod
     def _overlap(part: list[str], passage: list[str]) -> float:
         wanted = shingles(part)
@@ -176,8 +217,9 @@ def _clean(index):
 def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = 0.6, min_overlap: float = 0.8) -> DataFrame:
     """The items (item_id, text) that each row of ``docs`` (doc_id, text) holds.
 
-    Returns doc_id, item_id, the passage's score and the share of the
-    question's and the answer's shingles it holds.  Case and punctuation don't
+    Returns doc_id, item_id, the passage's score and the shares of the
+    question and the answer it holds, by shingles or by words in order,
+    whichever is larger.  Case and punctuation don't
     count.  Null and empty texts hold nothing, and items without words are
     never held.
     """

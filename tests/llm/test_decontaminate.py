@@ -1,4 +1,4 @@
-from sigframe.llm.decontaminate import find_leaks, without_leaks
+from sigframe.llm.decontaminate import ItemIndex, find_leaks, without_leaks
 
 QUESTION = "Which river runs through the old town of the northern province where the glass makers live?"
 ITEMS = [(1, QUESTION + " The Amber river."), (2, "Name the metal that melts in a warm hand.\nGallium"), (3, None), (4, "..."),
@@ -16,6 +16,25 @@ def test_leaks_need_question_and_answer(spark, documents):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {2, 3, 5, 6}
 
 
+def test_one_changed_word_hides_no_leak():
+    short = "Name the metal that melts in a warm hand. It is gallium."
+    index = ItemIndex([(1, QUESTION + " The Amber river."), (2, short)], 0.6, 0.8)
+    filler = "some other words that mean nothing at all " * 5
+    for item, text in ((1, QUESTION + " The Amber river."), (2, short)):
+        words = text.split()
+        for i in range(len(words)):
+            changed = " ".join([*words[:i], "changed", *words[i + 1:]])
+            assert list(index.search([filler + changed + " " + filler])[0]) == [item], changed
+    # Questions without their answer, one of them followed by words that the answer also has.
+    assert index.search([filler + QUESTION + " the " + filler, filler + short[:41] + " It " + filler]) == [{}, {}]
+
+
+def test_changed_questions_need_a_short_answer():
+    index = ItemIndex([(2, ITEMS[1][1])], 0.6, 0.8)
+    asked = "Name the metal that melts in a cold hand. "
+    assert [list(found) for found in index.search([asked + "Answer: gallium", asked + "Iron"])] == [[2], []]
+
+
 def test_empty_tables_and_odd_rows(spark, odd_documents):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert find_leaks(odd_documents, items).count() == 0
