@@ -39,16 +39,21 @@ def _vote(value: float, good: float, bad: float) -> int:
 
 
 def votes(text: str, words: list[str]) -> list[int]:
-    """What each labeller says; rates of short texts say little, so those get abstentions."""
+    """What each labeller says; rates of short texts say little, so those get abstentions.
+
+    All rates are those of the whole text.  The share of different words falls
+    with length, so it is taken in blocks of 200 words, weighted by their length.
+    """
     letters = max(sum(map(len, words)), 1)
     repeated = sum(map(operator.eq, words, words[1:])) / max(len(words) - 1, 1)
-    first = words[:200]
+    different = sum(len(set(words[i:i + 200])) for i in range(0, len(words), 200))
+    plain = sum(n for word, n in Counter(words).items() if PLAIN_WORD.fullmatch(word))
     return [
         _vote(len(SYMBOLS.findall(text)) / letters, 0.005, 0.03),
         _vote(sum(map(str.isupper, text)) / letters, 0.1, 0.4) if letters >= 30 else ABSTAIN,
         _vote(repeated, 0.05, 0.3) if len(words) >= 10 else ABSTAIN,
-        _vote(len(set(first)) / len(first), 0.45, 0.3) if len(words) >= 50 else ABSTAIN,
-        _vote(sum(PLAIN_WORD.fullmatch(w) is not None for w in first) / len(first), 0.95, 0.7) if words else ABSTAIN,
+        _vote(different / len(words), 0.45, 0.3) if len(words) >= 50 else ABSTAIN,
+        _vote(plain / len(words), 0.95, 0.7) if words else ABSTAIN,
         _vote(letters / max(len(words), 1), 12, 25) if len(words) >= 3 else ABSTAIN,
     ]
 

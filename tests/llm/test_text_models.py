@@ -43,6 +43,15 @@ def test_quality_agrees_with_labels_it_never_sees(spark):
     assert kept[1] > 0.97 and kept[0] < 0.1
 
 
+def test_labellers_read_the_whole_text():
+    # Made-up texts: one stays good, the others turn to junk after 200 good words.
+    good = [f"word{i % 150}" for i in range(200)]
+    variety, plain = 3, 4
+    assert [quality.votes("", good * 5)[i] for i in (variety, plain)] == [quality.GOOD] * 2
+    assert quality.votes("", good + ["buy", "now"] * 900)[variety] == quality.BAD
+    assert quality.votes("", good + [f"x{i}=%{i}" for i in range(1800)])[plain] == quality.BAD
+
+
 def test_quality_of_odd_rows(odd_documents):
     assert quality.quality_scores(odd_documents).count() == odd_documents.count()
     assert quality.good_documents(odd_documents).columns == odd_documents.columns
