@@ -18,7 +18,8 @@ held whatever its shingles say.  A one-word answer must be there as it is.
 Question and answer may also stand apart, each with most of its own shingles.
 
 Large benchmarks are indexed in parts of bounded size, each of which all texts
-are held against.
+are held against.  Word frequencies and the mean length are those of the whole
+benchmark, so scores don't depend on the parts.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigframe.llm.storage import stored
+
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 8
 PART_ITEMS = 1_000
@@ -71,22 +74,27 @@ def edits_by_end(part: np.ndarray, passage: np.ndarray, start: np.ndarray) -> np
 
 
 class ItemIndex:
-    """An inverted index of benchmark items with the largest weight of each word and block."""
+    """An inverted index of benchmark items with the largest weight of each word and block.
+
+    ``benchmark`` has the number of items, their mean length and how many hold
+    each word, if ``items`` are only a part of them.
+    """
 
-    def __init__(self, items: list[tuple[int, str]], min_score: float, min_overlap: float):
+    def __init__(self, items: list[tuple[int, str]], min_score: float, min_overlap: float,
+                 benchmark: tuple[int, float, dict[str, int]] | None = None):
         self.min_score, self.min_overlap = min_score, min_overlap
         self.items = [(item_id, *question_and_answer(text)) for item_id, text in items]
         words = [question + answer for _, question, answer in self.items]
         self.chunk = max([MIN_CHUNK, *map(len, words)])
         self.terms = {word: i for i, word in enumerate(sorted({word for ws in words for word in ws}))}
-        frequency = Counter(word for ws in words for word in set(ws))
-        mean_length = sum(map(len, words)) / max(len(words), 1)
+        total, mean_length, frequency = benchmark or (
+            len(words), sum(map(len, words)) / max(len(words), 1), Counter(word for ws in words for word in set(ws)))
         self.blocks = -(-len(words) // BLOCK_ITEMS)
         self.highest = np.zeros((len(self.terms), self.blocks), np.float32)
         postings = []
         for item, ws in enumerate(words):
             length = K1 * (1 - B + B * len(ws) / mean_length)
-            weights = {word: math.log(1 + (len(words) - frequency[word] + 0.5) / (frequency[word] + 0.5)) * n * (K1 + 1)
+            weights = {word: math.log(1 + (total - frequency[word] + 0.5) / (frequency[word] + 0.5)) * n * (K1 + 1)
                        / (n + length) for word, n in Counter(ws).items()}
             own = sum(weights.values())
             for word, weight in weights.items():
@@ -177,14 +185,34 @@ class ItemIndex:
         return len(wanted & there) / len(wanted) if wanted else 1.0
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's different words with their number of times."""
+    for batch in batches:
+        for part, text in zip(batch.column("part").to_pylist(), batch.column("text").to_pylist()):
+            counts = Counter(WORD.findall(text.lower()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part] * len(counts), pa.int64()), pa.array(list(counts), pa.string()),
+                 pa.array(list(counts.values()), pa.int64())], names=["part", "word", "times"])
+
+
 def item_indexes(items: DataFrame, min_score: float, min_overlap: float) -> Iterator[ItemIndex]:
     """Indexes of all items with words, each over about ``PART_ITEMS`` of them."""
     usable = items.where(F.col("text").rlike(r"\w")).select("item_id", "text")
-    parts = max(1, math.ceil(usable.count() / PART_ITEMS))
+    total = usable.count()
+    parts = max(1, math.ceil(total / PART_ITEMS))
+    dealt = usable.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    if parts > 1:
+        counted = (dealt.mapInArrow(_item_words, "part long, word string, times long")
+                   .groupBy("part", "word").agg(F.count("*").alias("items"), F.sum("times").alias("times")))
+        words = counted.groupBy("word").agg(F.sum("items").alias("items"), F.sum("times").alias("times"))
+        frequencies = stored(counted.select("part", "word").join(words, "word"), "item-words")
+        mean_length = words.agg(F.sum("times")).first()[0] / total
     for part in range(parts):
-        rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+        rows = dealt.where(F.col("part") == part).collect()
         if rows:
-            yield ItemIndex([(row.item_id, row.text) for row in rows], min_score, min_overlap)
+            benchmark = None if parts == 1 else (
+                total, mean_length, {row.word: row["items"] for row in frequencies.where(F.col("part") == part).collect()})
+            yield ItemIndex([(row.item_id, row.text) for row in rows], min_score, min_overlap, benchmark)
 
 
 def _leaks(index):

@@ -1,3 +1,4 @@
+from sigframe.llm import decontaminate
 from sigframe.llm.decontaminate import ItemIndex, find_leaks, without_leaks
 
 QUESTION = "Which river runs through the old town of the northern province where the glass makers live?"
@@ -35,6 +36,16 @@ def test_changed_questions_need_a_short_answer():
     assert [list(found) for found in index.search([asked + "Answer: gallium", asked + "Iron"])] == [[2], []]
 
 
+def test_scores_do_not_depend_on_parts(spark, documents, monkeypatch):
+    rows = [(i, f"Which of the {i} towns is the largest one by the river{i % 3}? It is town{i} " + "again " * i) for i in range(8)]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    docs = documents([(i, text.replace("largest", "oldest")) for i, text in rows])
+    whole = {(r.doc_id, r.item_id): round(r.score, 9) for r in find_leaks(docs, items).collect()}
+    monkeypatch.setattr(decontaminate, "PART_ITEMS", 3)
+    assert len(whole) >= 8
+    assert {(r.doc_id, r.item_id): round(r.score, 9) for r in find_leaks(docs, items).collect()} == whole
+
+
 def test_empty_tables_and_odd_rows(spark, odd_documents):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert find_leaks(odd_documents, items).count() == 0
