@@ -106,12 +106,14 @@ class VantageTree:
             hits = hits[hits >= 0]
             exact = (self.points[hits] * queries[i]).sum(axis=1)
             left = k
-            for j in np.lexsort((hits, -exact)):
-                same = self.ids[self.starts[hits[j]]:self.starts[hits[j] + 1]][:left + 1]
+            for score in np.unique(exact)[::-1]:
+                # Different vectors can tie, so their ids are ordered together before the cut.
+                same = np.sort(np.concatenate([self.ids[self.starts[hit]:self.starts[hit + 1]][:k + 1]
+                                               for hit in hits[exact == score]]))
                 same = same[same != own[i]][:left]
                 query_ids += [own[i]] * len(same)
                 vec_ids += same.tolist()
-                scores += [exact[j]] * len(same)
+                scores += [score] * len(same)
                 left -= len(same)
                 if not left:
                     break

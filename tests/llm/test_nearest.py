@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from sigframe.llm.nearest import nearest_by_inner_product
+from sigframe.llm.nearest import VantageTree, nearest_by_inner_product
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -51,3 +51,10 @@ def test_unusable_vectors_take_no_part(spark):
     found = nearest_by_inner_product(df, df).collect()
     assert {(r.query_id, r.rank, r.vec_id, r.score) for r in found} == {(0, 1, 1, 2.0), (1, 1, 0, 2.0)}
     assert nearest_by_inner_product(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_copies_leave_room_for_ties_with_smaller_ids():
+    vectors = np.array([[1.0, 2.0]] * 6 + [[2.0, 1.0]])
+    ids = np.array([0, 10, 11, 12, 13, 14, 5])
+    found = VantageTree(vectors, ids, 3.0).answers(np.array([[1.0, 1.0]]), np.array([99]), 3, 1.0)
+    assert found.column("vec_id").to_pylist() == [0, 5, 10]
