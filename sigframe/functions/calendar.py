@@ -78,6 +78,24 @@ def whole_seconds_between(start: Column, end: Column) -> Column:
     return F.floor(_interval_seconds(start, end)).cast("bigint")
 
 
+def slot_number(t: Column, minutes: int) -> Column:
+    """Number of the time slot of ``minutes`` (a divisor of a day) that holds ``t``, counted from 1970."""
+    minute = F.hour(t) * 60 + F.minute(t)
+    return F.unix_date(F.to_date(t)).cast("bigint") * (1440 // minutes) + F.floor(minute / minutes)
+
+
+def slot_start(slot: Column, minutes: int) -> Column:
+    """Time at which a slot numbered by :func:`slot_number` begins."""
+    passed = F.make_dt_interval(hours=F.lit(0), mins=(slot * minutes).cast("int"))
+    return ntz_lit("1970-01-01") + passed
+
+
+def whole_second(t: Column) -> Column:
+    """The time with its fraction of a second cut off."""
+    second = F.extract(F.lit("SECOND"), t)
+    return t - F.make_dt_interval(secs=second - F.floor(second))
+
+
 def date_label(t: Column) -> Column:
     """Calendar date of an event time."""
     return F.to_date(t)

@@ -55,6 +55,16 @@ WEEK_TIME_DTL = _struct(("id", _S), ("source_table", _S), ("signal_time", _TS))
 
 WEEK_DAY_DTL = _struct(("id", _S), ("source_table", _S), ("signal_day", _I))
 
+# Amounts are whole numbers: price in ten-thousandths of the quote currency,
+# volume in thousandths of a coin.
+PRICE_TICKS = _struct(
+    ("trade_id", _S),
+    ("coin_code", _S),
+    ("traded_at", _TS),
+    ("price", T.LongType()),
+    ("volume", T.LongType()),
+)
+
 EVENTS = _struct(
     ("event_id", T.LongType()),
     ("ts", _TS),
@@ -70,6 +80,7 @@ TABLES = {
     "week_header": WEEK_HEADER,
     "week_time_dtl": WEEK_TIME_DTL,
     "week_day_dtl": WEEK_DAY_DTL,
+    "price_ticks": PRICE_TICKS,
     "events": EVENTS,
 }
 

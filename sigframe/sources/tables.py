@@ -60,6 +60,10 @@ def week_day_dtl(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "week_day_dtl")
 
 
+def price_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    return load(spark, folder, "price_ticks")
+
+
 def distinct_documents(log: DataFrame) -> DataFrame:
     """One row per ``doc_id``.
 
