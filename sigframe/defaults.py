@@ -24,6 +24,10 @@ BACKFILL_LAST_DATE = "2025-05-25"
 BACKFILL_FIRST_LABEL = "2025-03-10"
 BACKFILL_LAST_LABEL = "2025-05-26"
 
+# First and last midnight at which the nightly staging runs.
+FIRST_NIGHT = "2025-03-04"
+LAST_NIGHT = "2025-05-26"
+
 # Feed range read.
 FEED_RANGE_LO = "2025-04-07"
 FEED_RANGE_HI = "2025-04-14"

@@ -209,6 +209,18 @@ def days_to_restage(report: DataFrame) -> DataFrame:
     return report.where(F.col("late_documents") > 0).select("event_dt").distinct()
 
 
+def late_restage_days(log: DataFrame) -> DataFrame:
+    """Event days staged at their closing midnight that miss documents, with how many and the last one's arrival.
+
+    Every feed counts, invalid documents included; only late documents are
+    shuffled.
+    """
+    event_dt = F.to_date("created_time")
+    late = log.where(F.col("ingested_at") >= F.date_add(event_dt, 1).cast("timestamp_ntz"))
+    return late.select("doc_id", event_dt.alias("event_dt"), "ingested_at").distinct().groupBy("event_dt").agg(
+        F.count(F.lit(1)).alias("missed_documents"), F.max("ingested_at").alias("last_arrival"))
+
+
 def daily_feed_health(log: DataFrame) -> DataFrame:
     """Per event day and feed: landed rows, distinct documents, distinct
     events (documents equal but for id and arrival time count once) and
@@ -293,6 +305,10 @@ def run_late_arrival_report(spark, folder):
     return late_arrival_report(tables.signal_log(spark, folder))
 
 
+def run_late_restage_days(spark, folder):
+    return late_restage_days(tables.signal_log(spark, folder))
+
+
 def run_daily_feed_health(spark, folder):
     return daily_feed_health(tables.signal_log(spark, folder))
 

@@ -100,3 +100,19 @@ DAILY_FEED_HEALTH = """
         FROM d GROUP BY ALL
     ) d JOIN r ON d.event_dt = r.event_dt AND d.feed IS NOT DISTINCT FROM r.feed
 """
+
+LATE_RESTAGE_DAYS = """
+    SELECT CAST(created_time AS DATE) AS event_dt, count(DISTINCT doc_id), max(ingested_at)
+    FROM signal_log WHERE ingested_at >= CAST(created_time AS DATE) + INTERVAL 1 DAY
+    GROUP BY event_dt
+"""
+
+NIGHTLY_STAGING = """
+    WITH runs AS (SELECT unnest(generate_series(TIMESTAMP '$first_run', TIMESTAMP '$last_run', INTERVAL 1 DAY)) AS run_at)
+    SELECT doc_id, min(run_at), CAST(created_time AS DATE), month(created_time), dayofweek(created_time),
+           CAST(strftime(created_time, '%U') AS INTEGER), strftime(created_time, '%H:%M:%S'), feed, cross_type,
+           coin_code, korea_name, english_name, signal_code, created_time, price, payload, ingested_at
+    FROM (SELECT DISTINCT * FROM signal_log), runs
+    WHERE run_at > ingested_at AND run_at >= CAST(created_time AS DATE) + INTERVAL 1 DAY
+    GROUP BY ALL
+"""

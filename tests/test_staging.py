@@ -19,6 +19,7 @@ CASES = [
     (staging.run_quarantine_invalid_signals, S.QUARANTINE_INVALID_SIGNALS, {}),
     (staging.run_collapse_reinserted_events, S.COLLAPSE_REINSERTED_EVENTS, {}),
     (staging.run_late_arrival_report, S.LATE_ARRIVAL_REPORT, {}),
+    (staging.run_late_restage_days, S.LATE_RESTAGE_DAYS, {}),
     (staging.run_coin_name_variants, S.COIN_NAME_VARIANTS, {}),
     (staging.run_daily_feed_health, S.DAILY_FEED_HEALTH, {}),
     (staging.run_read_feed_range, S.READ_FEED_RANGE,
