@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("signal_log", "weekly_signal_doc", "week_header", "week_time_dtl", "week_day_dtl", "events")
+TABLES = ("signal_log", "weekly_signal_doc", "week_header", "week_time_dtl", "week_day_dtl", "price_ticks", "events")
 
 
 def data_root() -> str:

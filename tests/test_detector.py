@@ -7,14 +7,14 @@ import pytest
 from sigframe.operators import detector
 from sigframe.operators.detector_sql import DETECTED_SIGNALS
 from sigframe.sources import sinks
-from tests.helpers import TABLES, assert_same_rows, duck, rows_of_df, sf_dir
+from tests.helpers import assert_same_rows, duck, rows_of_df, sf_dir
 from tests.test_prices import at, trade_table
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, folder):
     d = sf_dir(folder)
-    assert_same_rows(detector.run_signal_detector(spark, d), duck(d, (*TABLES, "price_ticks")), DETECTED_SIGNALS)
+    assert_same_rows(detector.run_signal_detector(spark, d), duck(d), DETECTED_SIGNALS)
 
 
 def fired(spark, closes, volumes=None):
