@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sigframe import schemas
 from sigframe.functions import calendar as cal
 from sigframe.functions.signals import COIN_KEY, signal_type_of_collection
 from sigframe.sources import sinks, tables
@@ -107,7 +108,7 @@ def validate_weekly_docs(docs: DataFrame) -> DataFrame:
 def write_quarantine(docs: DataFrame, path: str) -> None:
     """Write failing documents with their reasons to a quarantine table."""
     failing = validate_weekly_docs(docs)
-    docs.join(failing, "doc_id").write.mode("overwrite").parquet(path)
+    sinks.replace_table(docs.join(failing, "doc_id"), path)
 
 
 def normalize_weekly_doc_order(docs: DataFrame) -> DataFrame:
@@ -141,12 +142,20 @@ def weekday_profile_from_docs(docs: DataFrame) -> DataFrame:
 # Entry points over a table folder ----------------------------------------------
 
 
-def run_dedupe_weekly_docs(spark, folder):
-    return dedupe_weekly_docs(tables.weekly_signal_doc(spark, folder))
+def run_dedupe_weekly_docs(spark, folder, store=None):
+    """Upsert the documents into ``store`` (a fresh work folder by default) and
+    return those kept there, with how many copies each came in."""
+    docs, store = tables.weekly_signal_doc(spark, folder), store or sinks.new_work_dir(spark, "weekly-docs")
+    upsert_weekly_docs(spark, docs, store)
+    copies = dedupe_weekly_docs(docs).select("doc_id", "copies")
+    return sinks.read_table(spark, store, schemas.WEEKLY_SIGNAL_DOC).join(copies, "doc_id").select(*DOC_COLUMNS, "copies")
 
 
-def run_validate_weekly_docs(spark, folder):
-    return validate_weekly_docs(tables.weekly_signal_doc(spark, folder))
+def run_validate_weekly_docs(spark, folder, store=None):
+    """Write the failing documents to a quarantine table (in a fresh work folder by default) and list them."""
+    docs, store = tables.weekly_signal_doc(spark, folder), store or sinks.new_work_dir(spark, "quarantined-docs")
+    write_quarantine(docs, store)
+    return spark.read.parquet(store).select("doc_id", "reasons")
 
 
 def run_normalize_weekly_doc_order(spark, folder):

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sigframe import defaults
+from sigframe import defaults, schemas
 from sigframe.functions import calendar as cal
 from sigframe.functions.signals import (
     COIN_KEY,
@@ -317,4 +317,10 @@ def run_rebuild_weekly_lists_from_archive(spark, folder):
 
 
 def run_merge_week_headers(spark, folder):
-    return merge_week_headers(tables.week_header(spark, folder), tables.weekly_signal_doc(spark, folder))
+    """Merge the documents' headers into a copy of the archived table in a fresh work folder and return what it holds."""
+    docs, path = tables.weekly_signal_doc(spark, folder), sinks.new_work_dir(spark, "week-headers")
+    tables.week_header(spark, folder).write.parquet(path)
+    upsert_week_headers(spark, docs, path)
+    updated = typed_documents(docs).select(F.col("doc_id").alias("id"), F.lit("documents").alias("origin"))
+    return typed_archive(sinks.read_table(spark, path, schemas.WEEK_HEADER)).join(updated, "id", "left").select(
+        "id", "std_dt", "signal_type", *RELATIONAL_KEY, F.coalesce("origin", F.lit("archive")).alias("origin"))

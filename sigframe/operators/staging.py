@@ -157,9 +157,8 @@ def split_clean_and_quarantine(spark: SparkSession, log: DataFrame, clean_path:
     exactly one of the two.  The classified documents are checkpointed once
     so both writes see the same rows."""
     classified = sinks.materialize(classify_documents(log))
-    classified.where(F.size("reasons") == 0).select(*LOG_COLUMNS).write.mode("overwrite").parquet(clean_path)
-    classified.where(F.size("reasons") > 0).select(*LOG_COLUMNS, "reasons").write.mode("overwrite").parquet(
-        quarantine_path)
+    sinks.replace_table(classified.where(F.size("reasons") == 0).select(*LOG_COLUMNS), clean_path)
+    sinks.replace_table(classified.where(F.size("reasons") > 0).select(*LOG_COLUMNS, "reasons"), quarantine_path)
 
 
 def collapse_reinserted_events(log: DataFrame) -> DataFrame:
@@ -293,16 +292,23 @@ def run_dedupe_signal_log(spark, folder):
     return sinks.read_table(spark, path, schemas.SIGNAL_LOG).select(*LOG_COLUMNS)
 
 
-def run_quarantine_invalid_signals(spark, folder):
-    return quarantine_invalid_signals(tables.signal_log(spark, folder))
+def run_quarantine_invalid_signals(spark, folder, store=None):
+    """Split the log into the tables ``clean`` and ``quarantine`` of ``store``
+    (a fresh work folder by default) and list the quarantined documents."""
+    store = store or sinks.new_work_dir(spark, "checked-log")
+    split_clean_and_quarantine(spark, tables.signal_log(spark, folder), f"{store}/clean", f"{store}/quarantine")
+    return spark.read.parquet(f"{store}/quarantine").select("doc_id", "feed", "reasons")
 
 
 def run_collapse_reinserted_events(spark, folder):
     return collapse_reinserted_events(tables.signal_log(spark, folder))
 
 
-def run_late_arrival_report(spark, folder):
-    return late_arrival_report(tables.signal_log(spark, folder))
+def run_late_arrival_report(spark, folder, store=None):
+    """The report, after listing the days to restage in ``store`` (a fresh work folder by default)."""
+    report = sinks.materialize(late_arrival_report(tables.signal_log(spark, folder)))
+    sinks.replace_table(days_to_restage(report), store or sinks.new_work_dir(spark, "days-to-restage"))
+    return report
 
 
 def run_late_restage_days(spark, folder):

@@ -304,24 +304,34 @@ def log_signals(spark: SparkSession, folder: str) -> DataFrame:
     return typed_signals(tables.signal_log(spark, folder))
 
 
-def run_awaiting_golden_cross(spark, folder, run_date=defaults.RUN_DATE, loaded_at=defaults.DAILY_LOADED_AT):
-    return awaiting_golden_cross(log_signals(spark, folder), run_date, loaded_at)
+def stored_snapshot(snapshot: DataFrame, store: str | None) -> DataFrame:
+    """Let ``snapshot`` replace the one at ``store``, unless it is empty, and return what is stored.
+
+    Without a ``store`` the snapshot gets a fresh work folder.
+    """
+    store = store or sinks.new_work_dir(snapshot.sparkSession, "snapshot")
+    sinks.replace_snapshot(snapshot, store)
+    return sinks.read_table(snapshot.sparkSession, store, snapshot.schema)
+
+
+def run_awaiting_golden_cross(spark, folder, run_date=defaults.RUN_DATE, loaded_at=defaults.DAILY_LOADED_AT, store=None):
+    return stored_snapshot(awaiting_golden_cross(log_signals(spark, folder), run_date, loaded_at), store)
 
 
 def run_awaiting_golden_cross_unmatched(spark, folder, run_date=defaults.RUN_DATE, loaded_at=defaults.DAILY_LOADED_AT):
     return awaiting_golden_cross(log_signals(spark, folder), run_date, loaded_at, include_unmatched=True)
 
 
-def run_golden_cross_state(spark, folder, run_date=defaults.RUN_DATE, loaded_at=defaults.DAILY_LOADED_AT):
-    return golden_cross_state(log_signals(spark, folder), run_date, loaded_at)
+def run_golden_cross_state(spark, folder, run_date=defaults.RUN_DATE, loaded_at=defaults.DAILY_LOADED_AT, store=None):
+    return stored_snapshot(golden_cross_state(log_signals(spark, folder), run_date, loaded_at), store)
 
 
 def run_golden_cross_active(spark, folder, run_date=defaults.RUN_DATE, loaded_at=defaults.DAILY_LOADED_AT):
     return golden_cross_state(log_signals(spark, folder), run_date, loaded_at, rule="active")
 
 
-def run_awaiting_pump(spark, folder, run_date=defaults.RUN_DATE, loaded_at=defaults.DAILY_LOADED_AT):
-    return awaiting_pump(log_signals(spark, folder), run_date, loaded_at)
+def run_awaiting_pump(spark, folder, run_date=defaults.RUN_DATE, loaded_at=defaults.DAILY_LOADED_AT, store=None):
+    return stored_snapshot(awaiting_pump(log_signals(spark, folder), run_date, loaded_at), store)
 
 
 def run_awaiting_pump_active(spark, folder, run_date=defaults.RUN_DATE, loaded_at=defaults.DAILY_LOADED_AT):
@@ -332,8 +342,8 @@ def run_awaiting_pump_unmatched(spark, folder, run_date=defaults.RUN_DATE, loade
     return awaiting_pump(log_signals(spark, folder), run_date, loaded_at, include_unmatched=True)
 
 
-def run_pumped_after_cross(spark, folder, run_date=defaults.RUN_DATE, loaded_at=defaults.DAILY_LOADED_AT):
-    return pumped_after_cross(log_signals(spark, folder), run_date, loaded_at)
+def run_pumped_after_cross(spark, folder, run_date=defaults.RUN_DATE, loaded_at=defaults.DAILY_LOADED_AT, store=None):
+    return stored_snapshot(pumped_after_cross(log_signals(spark, folder), run_date, loaded_at), store)
 
 
 def run_pumped_after_cross_active(spark, folder, run_date=defaults.RUN_DATE, loaded_at=defaults.DAILY_LOADED_AT):

@@ -47,7 +47,8 @@ def run_export_job(spark: SparkSession, docs: DataFrame, store: str, label,
     kept = sinks.materialize(export.label_documents(docs, label))
     outputs = export_tables(kept)
     for name in ("week_info", "week_time_dtl", "week_day_dtl", "week_signal_time", "week_signal_day"):
-        sinks.write_partitions(outputs[name], f"{store}/{name}", PARTITIONS)
+        # The label's folder is replaced even if no document is left for it.
+        sinks.replace_table(outputs[name].drop("std_dt"), f"{store}/{name}/std_dt={cal.as_date(label)}")
         if jdbc_url:
             relational.append_jdbc(outputs[name], jdbc_url, name.upper(), jdbc_properties)
     return outputs["week_signal_time"]

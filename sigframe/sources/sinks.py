@@ -4,6 +4,7 @@
   result (dynamic partition overwrite), so rerunning a day or a week
   replaces it instead of duplicating it, other dates survive, and an empty
   result leaves the table untouched.
+* :func:`replace_table` lets a finished table take the place of another.
 * :func:`replace_snapshot` swaps a whole current-state table but keeps the
   stored one when the new result is empty.
 * :func:`merge_into` upserts rows by key.
@@ -109,6 +110,25 @@ def written(df: DataFrame, path: str, partition_by) -> DataFrame:
     return read_table(df.sparkSession, path, df.schema).select(*df.columns)
 
 
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` beside the table at ``path``, then let it take the table's place.
+
+    A write that fails leaves the old table as it was.  The old table stays in
+    a hidden folder beside the new one, for readers that still use its files;
+    it can be removed when these are done.  ``df`` may read the old table.
+    """
+    spark, (parent, _, name) = df.sparkSession, path.rstrip("/").rpartition("/")
+    mark = uuid.uuid4().hex
+    new, old = (f"{parent}/.{name}.{state}-{mark}" for state in ("new", "old"))
+    df.write.format(fmt).save(new)
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(to_path(path)) and not fs.rename(to_path(path), to_path(old)):
+        raise OSError(f"the table at {path} could not be set aside")
+    if not fs.rename(to_path(new), to_path(path)):
+        raise OSError(f"the new table stays at {new} and the old one at {old}")
+
+
 def replace_snapshot(df: DataFrame, path: str, on_empty: str = "keep", fmt: str = "parquet") -> bool:
     """Replace the snapshot at ``path`` with ``df``.
 
@@ -122,7 +142,7 @@ def replace_snapshot(df: DataFrame, path: str, on_empty: str = "keep", fmt: str
     result = materialize(df)
     if on_empty == "keep" and result.isEmpty():
         return False
-    result.write.mode("overwrite").format(fmt).save(path)
+    replace_table(result, path, fmt)
     return True
 
 
@@ -187,4 +207,4 @@ def merge_into(
     if partition_by:
         write_partitions(merged, path, partition_by, fmt)
     else:
-        merged.write.mode("overwrite").format(fmt).save(path)
+        replace_table(merged, path, fmt)

@@ -129,3 +129,51 @@ def test_partitions_get_few_files(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert len(spark.read.parquet(path).inputFiles()) == 20
+
+
+def test_failed_write_leaves_the_old_table(spark):
+    path = sinks.new_work_dir(spark, "switch")
+    sinks.replace_table(spark.range(5), path)
+    with pytest.raises(Exception, match="broken"):
+        sinks.replace_table(spark.range(9).select(F.raise_error(F.lit("broken")).cast("long").alias("id")), path)
+    assert spark.read.parquet(path).count() == 5
+    sinks.replace_table(spark.read.parquet(path).where("id < 2"), path)
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_snapshot_queries_replace_and_keep_the_stored_table(spark):
+    from sigframe.operators import state
+
+    folder = sf_dir("sf0.01")
+    for run in (state.run_awaiting_golden_cross, state.run_golden_cross_state, state.run_awaiting_pump,
+                state.run_pumped_after_cross):
+        store = sinks.new_work_dir(spark, "kept")
+        run(spark, folder, "2025-03-20", store=store)
+        later = Counter(run(spark, folder, "2025-04-13", store=store).collect())
+        assert later and {r.std_dt for r in later} == {dt.date(2025, 4, 13)}
+        # Nothing had happened yet by this date, so the stored rows stay.
+        assert Counter(run(spark, folder, "2024-01-01", store=store).collect()) == later
+
+
+def test_checked_documents_land_in_one_table_each(spark):
+    from sigframe.operators import staging
+
+    folder, store = sf_dir("odd"), sinks.new_work_dir(spark, "checked")
+    for _ in range(2):
+        listed = {r.doc_id for r in staging.run_quarantine_invalid_signals(spark, folder, store).collect()}
+    clean = {r.doc_id for r in spark.read.parquet(f"{store}/clean").collect()}
+    assert listed and not clean & listed
+    assert clean | listed == {r.doc_id for r in tables.signal_log(spark, folder).select("doc_id").collect()}
+
+
+def test_withdrawn_label_is_emptied(spark):
+    from sigframe import defaults
+    from sigframe.plans import export as export_plan
+
+    docs, store = tables.weekly_signal_doc(spark, sf_dir("sf0.01")), sinks.new_work_dir(spark, "withdrawn")
+    export_plan.run_export_job(spark, docs, store, "2025-01-06")
+    export_plan.run_export_job(spark, docs, store, defaults.EXPORT_LABEL)
+    rest = docs.where(F.col("std_dt") != F.lit(defaults.EXPORT_LABEL).cast("date"))
+    assert export_plan.run_export_job(spark, rest, store, defaults.EXPORT_LABEL).count() == 0
+    for name in ("week_info", "week_time_dtl", "week_day_dtl", "week_signal_time", "week_signal_day"):
+        assert {str(r.std_dt) for r in spark.read.parquet(f"{store}/{name}").select("std_dt").distinct().collect()} == {"2025-01-06"}
