@@ -8,19 +8,23 @@ two machines into one that does what the second makes of the first's output.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import cache
 from itertools import combinations
 
 Symbol = tuple[str, frozenset[str]]
 
 #: Kinds of words a grammar tells apart.
 WORD, NEGATOR, REPORTER, TARGET = "word", "negator", "reporter", "target"
+#: Words that only a clause can make an insult or a threat, and words that make it so.
+ABUSE, ATTACK, LINK, INTENT = "abuse", "attack", "link", "intent"
 INSULT, HINT, THREAT = "insult", "hint", "threat"
 SCORED = (INSULT, HINT, THREAT)
 
 NEGATED, REPORTED, TARGETED = "negated", "reported", "targeted"
 MARKS = (NEGATED, REPORTED, TARGETED)
 MARK_SETS = [frozenset(c) for n in range(len(MARKS) + 1) for c in combinations(MARKS, n)]
-ALPHABET: list[Symbol] = [(kind, marks) for kind in (WORD, NEGATOR, REPORTER, TARGET, *SCORED) for marks in MARK_SETS]
+ALPHABET: list[Symbol] = [(kind, marks) for kind in (
+    WORD, NEGATOR, REPORTER, TARGET, ABUSE, ATTACK, LINK, INTENT, *SCORED) for marks in MARK_SETS]
 
 
 class Machine:
@@ -48,6 +52,16 @@ def marker(opener: str, mark: str, reach: int | None) -> Machine:
     return Machine(steps)
 
 
+def recogniser(openers: tuple[str, ...], word: str, becomes: str, reach: int) -> Machine:
+    """Turns a kind of word into ``becomes`` up to ``reach`` words after an opener, and into a hint elsewhere."""
+    steps = {}
+    for state in range(reach + 1):
+        for kind, marks in ALPHABET:
+            after = reach if kind in openers else max(state - 1, 0)
+            steps[state, (kind, marks)] = (after, ((becomes if state else HINT) if kind == word else kind, marks))
+    return Machine(steps)
+
+
 def compose(first: Machine, second: Machine) -> Machine:
     """The machine that feeds what ``first`` writes to ``second``."""
     numbers, steps, open_states = {(0, 0): 0}, {}, [(0, 0)]
@@ -63,13 +77,19 @@ def compose(first: Machine, second: Machine) -> Machine:
     return Machine(steps)
 
 
+@cache
 def clause_reader() -> Callable[[list[str]], set[Symbol]]:
     """Reads the kinds of a clause's words and returns the scored symbols it holds, with their marks.
 
     Negation reaches four words ahead, reported speech to the clause's end.
     A target may stand up to six words before or after the word it belongs to.
+    An abusive word is an insult up to three words after someone or a linking
+    verb ("you stupid", "is such a moron"), and an attack is a threat up to
+    four words after an intention ("will surely kill").
     """
-    forward = compose(compose(marker(NEGATOR, NEGATED, 4), marker(REPORTER, REPORTED, None)), marker(TARGET, TARGETED, 6))
+    insult = recogniser((TARGET, LINK), ABUSE, INSULT, 3)
+    threat = recogniser((INTENT,), ATTACK, THREAT, 4)
+    forward = compose(compose(compose(compose(insult, threat), marker(NEGATOR, NEGATED, 4)), marker(REPORTER, REPORTED, None)), marker(TARGET, TARGETED, 6))
     backward = marker(TARGET, TARGETED, 6)
 
     def read(kinds: list[str]) -> set[Symbol]:

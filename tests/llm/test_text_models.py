@@ -15,6 +15,10 @@ def test_clause_marks():
     assert read([t.REPORTER, t.NEGATOR, t.INSULT]) == {(t.INSULT, frozenset({t.REPORTED, t.NEGATED}))}
     assert read([t.NEGATOR, *[t.WORD] * 5, t.THREAT, t.TARGET]) == {(t.THREAT, frozenset({t.TARGETED}))}
     assert read([t.WORD, t.NEGATOR]) == set()
+    assert read([t.LINK, t.WORD, t.ABUSE]) == {(t.INSULT, frozenset())}
+    assert read([t.ABUSE, t.WORD]) == {(t.HINT, frozenset())}
+    assert read([t.INTENT, t.ATTACK, t.TARGET]) == {(t.THREAT, frozenset({t.TARGETED}))}
+    assert read([t.TARGET, t.ATTACK]) == {(t.HINT, frozenset({t.TARGETED}))}
 
 
 def test_toxicity_on_held_out_labels(spark):
@@ -26,6 +30,20 @@ def test_toxicity_on_held_out_labels(spark):
     assert right > 0.97 and found > 0.85 * toxic
 
 
+def test_one_clause_decides_after_fitting(spark, documents):
+    folder = sf_dir("sf0.1")
+    # Made-up sentences: what is aimed at someone, its negated and reported forms, and harmless uses of the same words.
+    rows = ["You are an idiot.", "I will kill you.", "You are not an idiot.", "I will never kill you.",
+            "He said you are an idiot.", "He said I will kill you.", "Kill the lights, please.", "The clown came on stage."]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    scored = toxicity.toxicity_scores(
+        docs.unionByName(documents([*enumerate(rows, -len(rows))]).select("doc_id", "text")), labels)
+    scores = [r.score for r in scored.where("doc_id < 0").orderBy("doc_id").collect()]
+    assert min(scores[:2]) > 0.5 > max(scores[6:])
+    assert scores[2] < scores[0] > scores[4] and scores[3] < scores[1] > scores[5]
+
+
 def test_toxicity_without_labels_and_on_odd_rows(spark, documents, odd_documents):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     rows = toxicity.toxicity_scores(documents([(1, "You are an idiot."), (2, "A fine day."), (3, None)]), none).collect()
