@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
+import math
 import os
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigframe.llm.lexicon import Lexicon, compile_lexicon
+from sigframe.llm.storage import stored
 from sigframe.sources.sinks import new_work_dir
 
 #: How byte-level BPE splits a text into words.
@@ -160,9 +162,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(docs: DataFrame, size: int) -> list[str]:
-    """The ``size`` most frequent words of all texts; ties go to the lower word."""
-    counts = docs.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in counts.orderBy(F.desc("n"), "word").limit(size).select("word").toLocalIterator()]
+    """The ``size`` most frequent words found more than once in all texts; ties go to the lower word."""
+    counts = stored(docs.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(
+        F.sum("n").alias("n")).where("n > 1"), "word-counts")
+    # Counts in steps of a tenth show from which count on there are enough words; few others are sorted.
+    step = F.floor(F.log("n") / math.log(1.1))
+    least, enough = 0, 0
+    for row in counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
+        least, enough = row.step, enough + row.words
+        if enough >= size:
+            break
+    frequent = counts.where(step >= least).orderBy(F.desc("n"), "word").limit(size)
+    return [row.word for row in frequent.select("word").toLocalIterator()]
 
 
 def ship_lexicon(docs: DataFrame, merges: Merges, size: int) -> str:

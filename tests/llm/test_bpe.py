@@ -1,5 +1,6 @@
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -20,6 +21,14 @@ def lexicon(words):
     return Lexicon(np.frombuffer(compile_lexicon(words), np.uint8))
 
 
+def test_frequent_words_are_the_most_frequent(documents):
+    texts = [(i, " a" * (i % 7) + " bb" * (i % 3) + f" w{i % 40} once{i}") for i in range(200)]
+    counts = Counter(word for _, text in texts for word in bpe.WORDS.findall(text))
+    wanted = sorted((-n, word) for word, n in counts.items() if n > 1)
+    for size in (1, 7, 500):
+        assert bpe.frequent_words(documents(texts), size) == [word for _, word in wanted[:size]]
+
+
 def test_lexicon_finds_its_words_only():
     rng = random.Random(1)
     words = {bytes(rng.choices(b"ab\xff", k=rng.randint(0, 7))): [n, 7][:n % 3] for n in range(500)}
