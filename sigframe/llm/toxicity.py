@@ -43,8 +43,8 @@ WORD = regex.compile(r"[\p{L}\p{M}']+")
 FEATURES = [(kind, marks) for kind in t.SCORED for marks in t.MARK_SETS]
 PRIOR = {t.INSULT: 5.0, t.HINT: 1.0, t.THREAT: 4.0, t.TARGETED: 0.5, t.NEGATED: -1.0, t.REPORTED: -0.5}
 PRIOR_BIAS, PRIOR_STRENGTH = -3.0, 0.3
-#: Kinds of words that a clause can be scored for; what the word lists say of a word goes before what was learned.
-TELLING = (t.ABUSE, t.ATTACK, *t.SCORED)
+#: Kinds of words that a clause can be scored for; what labels teach about a word goes before the word lists.
+TELLING = (*t.SCORED, t.ABUSE, t.ATTACK)
 #: Least sum of weights for a text with one aimed insult or threat, and how much less a negated or reported one weighs.
 CLEARLY_TOXIC, DISCOUNT = 0.1, 0.5
 STEM_LENGTHS = range(4, 9)

@@ -34,7 +34,7 @@ def test_one_clause_decides_after_fitting(spark, documents):
     folder = sf_dir("sf0.1")
     # Made-up sentences: what is aimed at someone, its negated and reported forms, and harmless uses of the same words.
     rows = ["You are an idiot.", "I will kill you.", "You are not an idiot.", "I will never kill you.",
-            "He said you are an idiot.", "He said I will kill you.", "Kill the lights, please.", "The clown came on stage."]
+            "He said you are an idiot.", "He said I will kill you.", "Kill the lights, please.", "They destroy old bridges."]
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     scored = toxicity.toxicity_scores(
