@@ -28,9 +28,11 @@ CROSS_RULES = {"MA5_20": (5, 20), "MA20_60": (20, 60), "MA60_120": (60, 120)}
 SIGNAL_COLUMNS = ("feed", "cross_type", "coin_code", "signal_code", "created_time", "price")
 
 
-def _with_running_sums(bars: DataFrame) -> DataFrame:
+def with_running_sums(bars: DataFrame, lengths: set[int]) -> DataFrame:
     """Add ``closes_<n>`` and ``volumes_<n>``: sums up to n bars ago, null where the coin has fewer bars.
 
+    ``lengths`` are the numbers of bars whose mean closes are to be compared.
+
     A mean over any number of bars is then a difference of two columns, at the
     same cost for long and short means.
     """
@@ -42,7 +44,6 @@ def _with_running_sums(bars: DataFrame) -> DataFrame:
     def back(column: str, n: int) -> Column:
         return F.when(F.col("number") == n, F.lit(0).cast("bigint")).otherwise(F.lag(column, n).over(order))
 
-    lengths = {n for pair in CROSS_RULES.values() for n in pair}
     closes = {f"closes_{n}": back("closes", n) for n in sorted(lengths | {n + 1 for n in lengths} | {1})}
     volumes = {f"volumes_{n}": back("volumes", n) for n in (1, VOLUME_BARS + 1)}
     return bars.withColumns(closes | volumes)
@@ -53,12 +54,17 @@ def _fires(feed: str, code: str, condition: Column, cross_type: Column | None =
     return F.when(condition, F.struct(F.lit(feed).alias("feed"), kind.alias("cross_type"), F.lit(code).alias("signal_code")))
 
 
-def _cross(code: str, short: int, long: int) -> Column:
+def mean_crosses(short: int, long: int) -> tuple[Column, Column]:
+    """Whether the mean close of ``short`` bars crosses that of ``long`` bars upwards, and downwards, at a bar."""
     # Both sums are scaled to short x long bars.
     now = ((F.col("closes") - F.col(f"closes_{short}")) * long - (F.col("closes") - F.col(f"closes_{long}")) * short)
     earlier = ((F.col("closes_1") - F.col(f"closes_{short + 1}")) * long
                - (F.col("closes_1") - F.col(f"closes_{long + 1}")) * short)
-    golden, dead = (now > 0) & (earlier <= 0), (now < 0) & (earlier >= 0)
+    return (now > 0) & (earlier <= 0), (now < 0) & (earlier >= 0)
+
+
+def _cross(code: str, short: int, long: int) -> Column:
+    golden, dead = mean_crosses(short, long)
     return _fires("cross", code, golden | dead, F.when(golden, F.lit("goldencross")).otherwise(F.lit("deadcross")))
 
 
@@ -70,7 +76,8 @@ def detect_signals(trades: DataFrame) -> DataFrame:
     together: their number depends on the time covered, not on how much is
     traded.
     """
-    bars = _with_running_sums(price_bars(trades, BAR_MINUTES).select("coin_code", "slot", "close", "volume"))
+    lengths = {n for pair in CROSS_RULES.values() for n in pair}
+    bars = with_running_sums(price_bars(trades, BAR_MINUTES).select("coin_code", "slot", "close", "volume"), lengths)
     usual = F.col("volumes_1") - F.col(f"volumes_{VOLUME_BARS + 1}")
     rules = [_fires("pumping", code, F.col("close") * 100 >= F.col("close_before") * percent)
              for code, percent in PUMP_RULES.items()]
