@@ -142,6 +142,12 @@ def week_label_of(d: Column) -> Column:
     return F.date_add(week_start_monday(d), 7)
 
 
+def week_label(day: str | _dt.date) -> _dt.date:
+    """Label of the week holding ``day``, as :func:`week_label_of` gives it for columns."""
+    d = as_date(day)
+    return d + _dt.timedelta(days=7 - d.weekday())
+
+
 def previous_monday(label: str | _dt.date) -> _dt.date:
     """Monday of the week before the week holding ``label``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sigframe.functions import calendar as cal
+from sigframe.functions.signals import typed_signals
 from sigframe.operators.prices import price_bars
 from sigframe.sources import sinks, tables
 
@@ -100,6 +101,47 @@ def write_feeds(signals: DataFrame, path: str) -> DataFrame:
     return sinks.written(dated, path, ["feed", "created_dt"]).select(*SIGNAL_COLUMNS)
 
 
+COMPARED = ["feed", "cross_type", "coin_code", "signal_code", "round"]
+
+
+def compare_with_log(trades: DataFrame, log: DataFrame) -> DataFrame:
+    """Every signal that was detected from ``trades`` or logged, marked ``detected`` and ``logged``.
+
+    Signals agree if they have feed, cross type, coin, rule and polling round
+    in common; a round is a whole ten-minute mark, and signals were logged
+    shortly after theirs.  Only rounds that the trades cover are compared:
+    without trades there is nothing to compare.
+    """
+    in_log = typed_signals(log).where("coin_code IS NOT NULL AND signal_code IS NOT NULL").withColumns({
+        "cross_type": F.when(F.col("feed") == "cross", F.col("cross_type")),
+        "round": cal.slot_start(cal.slot_number(F.col("created_time"), BAR_MINUTES), BAR_MINUTES)})
+    first, last = (trades.agg(edge).scalar() for edge in (F.min("traded_at"), F.max("traded_at")))
+    covered = F.col("round").between(first, last + F.make_dt_interval(mins=F.lit(BAR_MINUTES)))
+    detected = detect_signals(trades).withColumnRenamed("created_time", "round")
+    both = detected.select(*COMPARED, F.lit(True).alias("detected"), F.lit(False).alias("logged")).unionByName(
+        in_log.select(*COMPARED, F.lit(False).alias("detected"), F.lit(True).alias("logged")))
+    return both.where(covered).groupBy(*COMPARED).agg(F.max("detected").alias("detected"), F.max("logged").alias("logged"))
+
+
+def agreement_by_rule(compared: DataFrame) -> DataFrame:
+    """Per rule, how many signals agree, were only logged, or were only detected."""
+    return compared.groupBy("feed", "cross_type", "signal_code").agg(
+        F.count_if(F.col("detected") & F.col("logged")).alias("agreed"),
+        F.count_if(~F.col("detected")).alias("only_logged"), F.count_if(~F.col("logged")).alias("only_detected"))
+
+
+def run_detector_switchover_check(spark, folder, store=None):
+    """Compare detected with logged signals by rule.
+
+    The signals of one side alone are written to ``differences`` in ``store``,
+    a fresh work folder by default.
+    """
+    compared = sinks.materialize(compare_with_log(tables.price_ticks(spark, folder), tables.signal_log(spark, folder)))
+    sinks.replace_table(compared.where("detected <> logged"),
+                        f"{store or sinks.new_work_dir(spark, 'switchover')}/differences")
+    return agreement_by_rule(compared)
+
+
 def run_signal_detector(spark, folder):
     """Detect signals in all trades and write them into the feeds of a fresh work folder."""
     return write_feeds(detect_signals(tables.price_ticks(spark, folder)), sinks.new_work_dir(spark, "feeds"))

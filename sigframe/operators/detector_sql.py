@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB) for the signal detector, with a plain window frame for each mean."""
 
+from sigframe.sqlref import TYPED_SIGNALS
+
 
 def _mean(column: str, first: int, last: int) -> str:
     """Sum over a frame of bars, null unless all of them exist."""
@@ -33,3 +35,21 @@ DETECTED_SIGNALS = f"""
     SELECT feed, cross_type, coin_code, signal_code, slot + INTERVAL 10 MINUTE, price
     FROM ({' UNION ALL '.join(_RULES)})
 """
+
+DETECTOR_SWITCHOVER = f"""
+    WITH span AS (SELECT min(traded_at) AS lo, max(traded_at) + INTERVAL 10 MINUTE AS hi FROM price_ticks),
+    detected AS (
+        SELECT DISTINCT feed, cross_type, coin_code, signal_code, moment
+        FROM ({DETECTED_SIGNALS}) AS d(feed, cross_type, coin_code, signal_code, moment, price)),
+    logged AS (
+        SELECT DISTINCT feed, CASE WHEN feed = 'cross' THEN cross_type END AS cross_type, coin_code, signal_code,
+               time_bucket(INTERVAL 10 MINUTE, created_time) AS moment
+        FROM ({TYPED_SIGNALS})
+        WHERE signal_type IS NOT NULL AND coin_code IS NOT NULL AND signal_code IS NOT NULL),
+    sides AS (SELECT *, 1 AS d, 0 AS l FROM detected UNION ALL SELECT *, 0, 1 FROM logged),
+    pairs AS (SELECT feed, cross_type, coin_code, signal_code, moment, sum(d) AS d, sum(l) AS l
+              FROM sides, span WHERE moment BETWEEN lo AND hi GROUP BY ALL)
+    SELECT feed, cross_type, signal_code, count(*) FILTER (WHERE d = l), count(*) FILTER (WHERE d < l),
+           count(*) FILTER (WHERE d > l)
+    FROM pairs GROUP BY feed, cross_type, signal_code
+"""

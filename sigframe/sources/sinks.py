@@ -110,7 +110,7 @@ def written(df: DataFrame, path: str, partition_by) -> DataFrame:
     return read_table(df.sparkSession, path, df.schema).select(*df.columns)
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=()) -> None:
     """Write ``df`` beside the table at ``path``, then let it take the table's place.
 
     A write that fails leaves the old table as it was.  The old table stays in
@@ -120,7 +120,9 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     spark, (parent, _, name) = df.sparkSession, path.rstrip("/").rpartition("/")
     mark = uuid.uuid4().hex
     new, old = (f"{parent}/.{name}.{state}-{mark}" for state in ("new", "old"))
-    df.write.format(fmt).save(new)
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    df.write.partitionBy(*partition_by).format(fmt).save(new)
     to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs = to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(to_path(path)) and not fs.rename(to_path(path), to_path(old)):

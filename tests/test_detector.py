@@ -5,10 +5,10 @@ from collections import Counter
 import pytest
 
 from sigframe.operators import detector
-from sigframe.operators.detector_sql import DETECTED_SIGNALS
+from sigframe.operators.detector_sql import DETECTED_SIGNALS, DETECTOR_SWITCHOVER
 from sigframe.sources import sinks
 from tests.helpers import assert_same_rows, duck, rows_of_df, sf_dir
-from tests.test_prices import at, trade_table
+from tests.test_prices import at, signal_table, trade_table
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -58,3 +58,27 @@ def test_rerun_adds_no_signal_twice(spark):
 def test_no_trades(spark):
     path = sinks.new_work_dir(spark, "feeds-empty")
     assert detector.write_feeds(detector.detect_signals(trade_table(spark, [])), path).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_switchover_matches_reference_sql(spark, folder):
+    d = sf_dir(folder)
+    store = sinks.new_work_dir(spark, "switchover-test")
+    report = detector.run_detector_switchover_check(spark, d, store)
+    assert_same_rows(report, duck(d), DETECTOR_SWITCHOVER)
+    one_sided = sum(r.only_logged + r.only_detected for r in report.collect())
+    assert spark.read.parquet(f"{store}/differences").count() == one_sided
+
+
+def test_switchover_by_hand(spark):
+    # Each bar after the first one is a pump of 3 per cent, seen at minutes 20 and 30.
+    trades = trade_table(spark, [("a", "A", 0, 1000), ("b", "A", 10, 1030), ("c", "A", 20, 1065)])
+    log = signal_table(spark, [
+        ("A", 21, "pumping"), ("A", 22, "pumping"),          # one round
+        ("B", 21, "pumping"), (None, 21, "pumping"), ("A", 21, "GoldenCross"),
+        ("A", 41, "pumping"), ("A", -1, "pumping")]).replace("R1", "P03")  # outside the rounds covered
+    compared = detector.compare_with_log(trades.union(trades), log.union(log))
+    assert {(r.coin_code, r["round"], r.detected, r.logged) for r in compared.collect()} == {
+        ("A", at(20), True, True), ("A", at(30), True, False), ("B", at(20), False, True)}
+    assert [tuple(r) for r in detector.agreement_by_rule(compared).collect()] == [("pumping", None, "P03", 1, 1, 1)]
+    assert detector.compare_with_log(trade_table(spark, []), log).count() == 0
