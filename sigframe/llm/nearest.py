@@ -173,7 +173,9 @@ def nearest_by_inner_product(vectors: DataFrame, queries: DataFrame, id_col: str
 
     Both inputs have ``id_col`` and ``vector_col``; a query is never its own
     neighbour, and vectors of another length than the query's are no
-    candidates.  Equal scores rank by smaller id, repeated rows count each.
+    candidates.  Equal scores rank by smaller id.  Repeated rows of ``vectors``
+    count each; a repeated query is asked once, and with the smallest vector if
+    rows of one id differ.
     Returns query_id, rank (from 1), ``id_col`` and score; no rows for empty
     inputs.  The number of shards grows with the square root of the table, so
     that both a shard's memory and the copies of a query stay moderate.
@@ -184,7 +186,8 @@ def nearest_by_inner_product(vectors: DataFrame, queries: DataFrame, id_col: str
     shards = int(np.ceil(np.sqrt(max(rows, 1) / ROWS_FACTOR)))
     stream = data.withColumn("is_query", F.lit(0)).withColumn(
         "shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    asked = usable_vectors(queries, id_col, vector_col).withColumn("is_query", F.lit(1)).withColumn(
+    distinct = usable_vectors(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
+    asked = distinct.withColumns({"dim": F.size("vector"), "is_query": F.lit(1)}).withColumn(
         "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     hits = (stream.unionByName(asked).repartition(shards, "dim", "shard")
             .sortWithinPartitions("dim", "shard", "is_query")

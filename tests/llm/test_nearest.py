@@ -53,6 +53,15 @@ def test_unusable_vectors_take_no_part(spark):
     assert nearest_by_inner_product(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_repeated_queries_are_asked_once(spark):
+    rows = [(0, [1.0, 0.0], "a"), (0, [1.0, 0.0], "b"), (1, [2.0, 0.0], ""), (2, [3.0, 0.0], ""), (3, [0.5, 1.0], "")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    found = nearest_by_inner_product(df, df.where("vec_id = 0"), k=2).collect()
+    assert sorted((r.rank, r.vec_id, r.score) for r in found) == [(1, 2, 3.0), (2, 1, 2.0)]
+    differing = spark.createDataFrame([(0, [5.0, 0.0], ""), (0, [0.0, 5.0], "")], SCHEMA)
+    assert [r.vec_id for r in nearest_by_inner_product(df, differing, k=1).collect()] == [3]
+
+
 def test_copies_leave_room_for_ties_with_smaller_ids():
     vectors = np.array([[1.0, 2.0]] * 6 + [[2.0, 1.0]])
     ids = np.array([0, 10, 11, 12, 13, 14, 5])
