@@ -10,6 +10,11 @@ write to.  It ends every row with a separator.  A gzip member ends with its
 length as four little-endian bytes, of which the last is zero below 16 MiB;
 that zero byte is the separator.  After a longer record an empty member
 follows, whose last byte is zero again; readers skip it.
+
+The writer begins a new file after a fixed number of rows.  So that this limits
+an archive's bytes, a row holds several records up to a fixed size, and a
+longer record is followed by as many rows with an empty member as it has
+taken room.
 """
 
 from __future__ import annotations
@@ -32,6 +37,7 @@ PAGE_URN = "urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 CHUNK = 1 << 16
+ROWS_PER_ARCHIVE = 64
 RECORD_SCHEMA = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
                  "payload_digest string, intact boolean")
 
@@ -70,22 +76,34 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
 
 
-def _as_members(date: str):
+def _as_rows(date: str, row_bytes: int):
+    """Compress the records into rows of at most ``row_bytes``; empty rows make up for a longer one."""
+
+    def bundled(members: list[bytes]) -> pa.RecordBatch:
+        data = b"".join(members)
+        rows = [data[:-1]] + [EMPTY_MEMBER[:-1]] * ((len(data) - 1) // row_bytes)
+        return pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["members"])
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, size = [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
-                members = []
                 for row in batch.slice(start, 256).to_pylist():
                     member = gzip.compress(record(row["page_id"], row["url"], row["payload"], row["first_id"],
                                                   row["is_revisit"], date), mtime=0)
                     member += EMPTY_MEMBER if member[-1] else b""
-                    members.append(member[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["member"])
+                    if members and size + len(member) > row_bytes:
+                        yield bundled(members)
+                        members, size = [], 0
+                    members.append(member)
+                    size += len(member)
+        if members:
+            yield bundled(members)
 
     return write
 
 
-def write_archives(pages: DataFrame, path: str, revisit_from_bytes: int = 0, records_per_file: int = 20_000) -> None:
+def write_archives(pages: DataFrame, path: str, revisit_from_bytes: int = 0, archive_bytes: int = 128 << 20) -> None:
     """Write a record per row of ``pages`` (page_id, url, html) into archives under ``path``.
 
     The payload is the html in UTF-8, empty for null.  Of the rows with equal
@@ -93,6 +111,8 @@ def write_archives(pages: DataFrame, path: str, revisit_from_bytes: int = 0, rec
     smallest page_id is a response and the others revisit it; shorter
     payloads are always responses.  Rows that share that smallest page_id are
     all responses.  A null page_id counts as larger than any other.
+
+    An archive is at most ``archive_bytes`` long, or exceeds that by its last record.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
@@ -106,8 +126,9 @@ def write_archives(pages: DataFrame, path: str, revisit_from_bytes: int = 0, rec
         "page_id", "url", "payload", "first_id",
         (F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))).alias("is_revisit"))
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    (records.mapInArrow(_as_members(now), "member binary").select(F.col("member").cast("string").alias("value"))
-     .write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path))
+    (records.mapInArrow(_as_rows(now, max(1, archive_bytes // ROWS_PER_ARCHIVE)), "members binary")
+     .select(F.col("members").cast("string").alias("value"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", ROWS_PER_ARCHIVE).text(path))
 
 
 def members(data: bytes) -> Iterator[bytes]:

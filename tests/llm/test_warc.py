@@ -1,5 +1,7 @@
 import glob
 import gzip
+import os
+import random
 
 import pytest
 
@@ -41,6 +43,19 @@ def test_files_are_plain_gzip(spark):
     assert content.startswith(b"WARC/1.1\r\nWARC-Type: response") and content.endswith(b"text\r\n\r\n")
 
 
+def test_archives_are_limited_by_bytes(spark):
+    rng = random.Random(4)
+    # Texts that hardly compress, one of them many times longer than the share of a row.
+    rows = [(i, "u", rng.randbytes(40_000 if i == 50 else 1_000).hex()) for i in range(300)]
+    pages = spark.createDataFrame([(*row, "x") for row in rows], SCHEMA).coalesce(1)
+    path = new_work_dir(spark, "warc-limits")
+    warc.write_archives(pages, path, archive_bytes=64_000)
+    sizes = sorted(os.path.getsize(f) for f in glob.glob(f"{path.removeprefix('file:')}/part-*"))
+    assert len(sizes) > 4 and sizes[-2] <= 64_000 and sizes[-1] <= 64_000 + 50_000
+    found = warc.read_archives(spark, path, with_payload=True).collect()
+    assert sorted((r.page_id, bytes(r.payload).decode()) for r in found) == [(i, text) for i, _, text in rows]
+
+
 def test_damage_is_noticed():
     record = warc.record(1, "u", b"payload", None, False, "2024-01-01T00:00:00Z")
     assert warc.read_record(record)["intact"]
