@@ -52,3 +52,15 @@ STREAM_LATEST_CROSS_STATE = f"""
                    ELSE 'tied' END AS state
     FROM s
 """
+
+STREAM_SIGNAL_ALERTS = f"""
+    WITH docs AS (
+        SELECT DISTINCT doc_id, coin_code, created_time, signal_type FROM ({TYPED_SIGNALS})
+        WHERE signal_type IS NOT NULL AND coin_code IS NOT NULL),
+    steps AS (
+        SELECT *, CASE WHEN created_time < lag(created_time) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS step
+        FROM docs WINDOW w AS (PARTITION BY coin_code ORDER BY created_time, doc_id)),
+    numbered AS (SELECT *, sum(step) OVER (PARTITION BY coin_code ORDER BY created_time, doc_id) AS alert FROM steps)
+    SELECT coin_code, min(created_time), max(created_time), count(*), list_sort(list(DISTINCT signal_type))
+    FROM numbered GROUP BY coin_code, alert
+"""

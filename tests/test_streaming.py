@@ -11,11 +11,13 @@ import pytest
 
 from sigframe.sources import sinks
 from sigframe.streaming import streaming_sql as S
+from sigframe.streaming.alerts import joined_alerts, run_stream_signal_alerts, single_signals
 from sigframe.streaming.counts import run_stream_signal_counts
 from sigframe.streaming.staging import run_stream_daily_signals
 from sigframe.streaming.state import run_stream_latest_cross_state
 from sigframe.streaming.weekly import run_stream_weekly_signals
 from tests.helpers import assert_same_rows, duck, sf_dir
+from tests.test_prices import at, signal_table
 
 
 def _land(table, folder, parts):
@@ -40,6 +42,7 @@ RUNNERS = [
     (run_stream_weekly_signals, S.STREAM_WEEKLY_SIGNALS),
     (run_stream_signal_counts, S.STREAM_SIGNAL_COUNTS_10MIN),
     (run_stream_latest_cross_state, S.STREAM_LATEST_CROSS_STATE),
+    (run_stream_signal_alerts, S.STREAM_SIGNAL_ALERTS),
 ]
 
 
@@ -157,3 +160,22 @@ def test_stream_survives_a_first_batch_without_usable_rows(spark, log_table, run
     assert run(spark, landing, work, 1).count() == 0
     _land_rows(log_table, landing, "b.parquet", 1, [_document("d1", "2025-04-10 10:00", "2025-04-10 10:01")])
     assert run(spark, landing, work, 1).select(column).count() == rows
+
+
+def test_late_documents_extend_and_join_alerts(spark):
+    work = _local_work(spark, "alerts-by-hand")
+    log = signal_table(spark, [
+        ("A", 0, "vol"), ("A", 29, "pumping"), ("A", 59, "vol"), ("A", 80, "goldencross"), ("B", 10, "vol"),
+        ("A", 45, "deadcross"), ("B", -19, "vol"), ("B", 40, "vol"),       # late
+        (None, 5, "vol"), ("B", 20, "GoldenCross")])
+    early, late = log.where("doc_id < '5'"), log.where("doc_id >= '4'")  # document 4 lands twice
+    found = []
+    for docs in (early, late):
+        docs.coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        rows = run_stream_signal_alerts(spark, f"{work}/landing", work).collect()
+        found.append(sorted((r.coin_code, r.alert_start, r.alert_end, r.signals, r.signal_types) for r in rows))
+    assert found[0] == [("A", at(0), at(29), 2, ["pumping", "vol"]), ("A", at(59), at(80), 2, ["goldencross", "vol"]),
+                        ("B", at(10), at(10), 1, ["vol"])]
+    assert found[1] == [("A", at(0), at(80), 5, ["deadcross", "goldencross", "pumping", "vol"]),
+                        ("B", at(-19), at(10), 2, ["vol"]), ("B", at(40), at(40), 1, ["vol"])]
+    assert joined_alerts(single_signals(log.limit(0))).count() == 0
