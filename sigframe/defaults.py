@@ -31,3 +31,7 @@ LAST_NIGHT = "2025-05-26"
 # Feed range read.
 FEED_RANGE_LO = "2025-04-07"
 FEED_RANGE_HI = "2025-04-14"
+
+# Days whose next-day price changes are forecast.
+FORECAST_FIRST_DAY = "2025-05-05"
+FORECAST_LAST_DAY = "2025-05-24"
