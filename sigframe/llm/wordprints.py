@@ -12,12 +12,16 @@ HELD_WORDS = 500_000
 
 
 class WordCodes(dict):
-    """A 64-bit code per word, kept for the words met so far."""
+    """A 64-bit code per word, kept for the words met so far; another ``seed`` gives independent codes."""
+
+    def __init__(self, seed: int = 0):
+        super().__init__()
+        self.seed = seed
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > HELD_WORDS:
             self.clear()
-        code = self[word] = xxhash.xxh64_intdigest(word)
+        code = self[word] = xxhash.xxh64_intdigest(word, self.seed)
         return code
 
     def of(self, words: list[bytes]) -> np.ndarray:

@@ -41,7 +41,8 @@ def test_removal_equals_comparing_all_windows(documents, texts):
     assert {r.doc_id: (r.text, r.n_words, r.n_removed) for r in found.collect()} == wanted
 
 
-def test_shared_passages_equal_comparing_all_windows(documents, texts):
+@pytest.mark.parametrize("most_together", [10_000, 8, 0])
+def test_shared_passages_equal_comparing_all_windows(documents, texts, most_together):
     holders = defaultdict(set)
     for i, text in enumerate(texts):
         for w in windows(text, 50):
@@ -56,7 +57,7 @@ def test_shared_passages_equal_comparing_all_windows(documents, texts):
                 else:
                     spans.append([at, at + 50])
         wanted.update((i, a, b - a) for a, b in spans)
-    assert Counter(map(tuple, shared_passages(documents(enumerate(texts))).collect())) == wanted
+    assert Counter(map(tuple, shared_passages(documents(enumerate(texts)), 50, most_together).collect())) == wanted
 
 
 def test_odd_documents(odd_documents):
