@@ -65,10 +65,11 @@ def update_coin_state(spark: SparkSession, log: DataFrame, store: str, run_date)
     else:
         prev = spark.read.parquet(state_path(store)).where(F.col("as_of") == cal.date_lit(prev_date))
         covered = spark.read.parquet(landings_path(store)).where(F.col("as_of") == cal.date_lit(prev_date))
-        # One value per landing, so that covered partitions are skipped.
-        known = [row[0] for row in covered.select(tables.LANDING_PARTITION).collect()]
+        # Only what landed since the last run is listed, so that all other partitions are skipped.
+        fresh = [row[0] for row in landings.join(covered, tables.LANDING_PARTITION, "left_anti").select(
+            tables.LANDING_PARTITION).collect()]
         since = prev_date + dt.timedelta(days=1)
-        new = log.where(~F.col(tables.LANDING_PARTITION).isin(known)
+        new = log.where(F.col(tables.LANDING_PARTITION).isin(fresh)
                         | (F.col(tables.ARRIVAL_PARTITION) >= cal.date_lit(since)))
         delta = state.coin_signal_state(typed_signals(new), d)
         current = prev.select(*STATE_COLUMNS).unionByName(delta.select(*STATE_COLUMNS)).groupBy(*COIN_KEY).agg(
