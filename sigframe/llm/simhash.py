@@ -172,7 +172,8 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
                 .where("n > 1 AND home")
                 .select("part", "anchor", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
-    groups = (visits.join(meetings, ["part", "anchor"]).withColumn("block", block)
+    # Each fingerprint makes some sixty visits, which Spark's size estimate leaves out: it would broadcast them all.
+    groups = (visits.join(meetings.hint("merge"), ["part", "anchor"]).withColumn("block", block)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("part", "anchor", F.least("block", "other").alias("left"),
                       F.greatest("block", "other").alias("right"), "home", "fingerprint"))

@@ -34,6 +34,12 @@ def test_links_hold_together_all_close_fingerprints(spark):
     assert {int(v): found.get(int(v), int(v)) for v in values} == {int(v): int(values[i]) for v, i in zip(values, label)}
 
 
+def test_visits_to_anchors_are_not_broadcast(spark):
+    """There are sixty times as many as fingerprints, more than one machine should hold."""
+    plan = fingerprint_links(spark.range(50).selectExpr("id AS fingerprint"), 3)._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (None, 3)], "a long, b long")
     assert {r.component for r in connected_components(links).collect()} == {0, 500}
