@@ -35,6 +35,15 @@ def record_events(log: DataFrame) -> DataFrame:
         F.col("created_time").alias("signal_time"), (F.col("ingested_at") >= staged_at).alias("missed"))
 
 
+def gathered_by_week(events: DataFrame) -> DataFrame:
+    """``events`` stored once, each week's together and each record's side by side.
+
+    All tables of the records can be written from it without another shuffle,
+    and where rows must move again, those of one record compress well.
+    """
+    return sinks.materialize(events.hint("rebalance", F.col("std_dt")).sortWithinPartitions(*RECORD, "signal_time"))
+
+
 def missed_by_record(events: DataFrame) -> DataFrame:
     """The weekly records that lack events: how many were exported, and the times of the missing ones."""
     times = F.array_sort(F.collect_list(F.when(F.col("missed"), F.col("signal_time"))))
@@ -61,6 +70,17 @@ def record_tables(events: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def rows_lacking(wanted: DataFrame, present: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` that ``present`` lacks, repeats counted.
+
+    Rows are compared record by record, so that a record's id is hardly repeated in the shuffle.
+    """
+    n = F.lit(1).cast("bigint")
+    both = wanted.withColumn("n", n).unionByName(present.withColumn("n", -n)).repartition("std_dt", "id")
+    lacking = both.groupBy(*wanted.columns).agg(F.sum("n").alias("n")).where("n > 0")
+    return lacking.withColumn("n", F.explode(F.sequence(n, F.col("n")))).drop("n")
+
+
 def correct_exports(spark: SparkSession, events: DataFrame, store: str) -> None:
     """Add to the five exported tables at ``store`` what their records lack.
 
@@ -71,11 +91,11 @@ def correct_exports(spark: SparkSession, events: DataFrame, store: str) -> None:
     headers = stored["week_info"].groupBy(*RECORD).agg(F.min("id").alias("known_id"))
     lacking = with_record_id(events.where("missed").select(*RECORD).distinct()).join(headers, RECORD, "left").select(
         *RECORD, F.coalesce("known_id", "id").alias("id"))
-    wanted = sinks.materialize(events.join(lacking, RECORD))
+    wanted = gathered_by_week(events.join(lacking, RECORD))
     ids = wanted.select("std_dt", "id").distinct()
     for name, rows in record_tables(wanted).items():
         present = stored[name].join(ids, ["std_dt", "id"], "left_semi").select(*rows.columns)
-        sinks.append_rows(rows.exceptAll(present).hint("rebalance", F.col("std_dt")), f"{store}/{name}", ["std_dt"])
+        sinks.append_rows(rows_lacking(rows, present).hint("rebalance", F.col("std_dt")), f"{store}/{name}", ["std_dt"])
 
 
 def run_weekly_mart_corrections(spark, folder, store=None):
@@ -84,8 +104,8 @@ def run_weekly_mart_corrections(spark, folder, store=None):
     The tables go to ``store``, a fresh work folder by default.
     """
     store = store or sinks.new_work_dir(spark, "corrections")
-    events = sinks.materialize(record_events(tables.signal_log(spark, folder)))
+    events = gathered_by_week(record_events(tables.signal_log(spark, folder)))
     for name, rows in record_tables(with_record_id(events.where("NOT missed"))).items():
-        sinks.write_partitions(rows, f"{store}/{name}", ["std_dt"])
+        sinks.write_partitions(rows, f"{store}/{name}", ["std_dt"], gathered=name != "week_info")
     correct_exports(spark, events, store)
     return missed_by_record(events)

@@ -51,6 +51,22 @@ def test_corrections_keep_ids_and_apply_once(spark):
     assert found == {"A": (1, [at(10), at(20)]), "B": (0, [at(30)])}
 
 
+def test_gathered_events_are_written_without_another_shuffle(spark):
+    log = signal_table(spark, [("A", 10, "vol"), ("B", 7 * DAY, "vol"), ("A", 5, "vol")])
+    events = corrections.gathered_by_week(corrections.record_events(log))
+    for name, rows in corrections.record_tables(corrections.with_record_id(events)).items():
+        assert ("Exchange" in rows._jdf.queryExecution().toString()) == (name == "week_info")
+    assert events.count() == 3
+
+
+def test_lacking_rows_count_repeats_and_nulls(spark):
+    schema = "std_dt string, id string, v int"
+    wanted = spark.createDataFrame([("d", "a", 1)] * 3 + [("d", "a", None)] * 2 + [("d", "b", 1)], schema)
+    present = spark.createDataFrame([("d", "a", 1), ("d", "a", None), ("d", "b", 1), ("d", "b", 1), ("d", "c", 1)], schema)
+    found = sorted(map(tuple, corrections.rows_lacking(wanted, present).collect()), key=str)
+    assert found == [("d", "a", 1), ("d", "a", 1), ("d", "a", None)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_replay_matches_reference_sql(spark, folder):
     d = sf_dir(folder)
