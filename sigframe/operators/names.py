@@ -38,9 +38,11 @@ def coin_dimension_history(log: DataFrame) -> DataFrame:
     market code, English name or event time are left out.
     """
     docs = log.where("coin_code IS NOT NULL AND english_name IS NOT NULL AND created_time IS NOT NULL").select(
-        "doc_id", "coin_code", "english_name", "korea_name", "created_time").distinct()
+        "doc_id", "coin_code", "english_name", "korea_name", "created_time",
+        cal.slot_number(F.col("created_time"), 60).alias("hour"))
+    # Copies fall into the same hour, so one shuffle serves both to drop them and to order the hours.
+    docs = docs.repartition("coin_code", "hour").distinct()
     place = F.struct("created_time", "doc_id")
-    docs = docs.withColumn("hour", cal.slot_number(F.col("created_time"), 60))
     in_hour = Window.partitionBy("coin_code", "hour").orderBy("created_time", "doc_id")
     renamed = F.coalesce(F.lag("english_name").over(in_hour) != F.col("english_name"), F.lit(True))
     pieces = docs.withColumn("piece", F.sum(renamed.cast("int")).over(in_hour)).groupBy(

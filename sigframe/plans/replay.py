@@ -19,7 +19,7 @@ from sigframe.operators.detector import detect_signals
 from sigframe.operators.names import coin_dimension_history
 from sigframe.operators.prices import last_known
 from sigframe.operators.staging import with_calendar_columns
-from sigframe.plans.corrections import record_events, record_tables, with_record_id
+from sigframe.plans.corrections import gathered_by_week, record_events, record_tables, with_record_id
 from sigframe.plans.daily import snapshot_path
 from sigframe.sources import sinks, tables
 
@@ -49,8 +49,8 @@ def replay(spark: SparkSession, trades: DataFrame, log: DataFrame, store: str) -
     ``log`` gives the coins' names only.  The snapshots are those of the last
     day with a signal.
     """
-    def stored(rows: DataFrame, name: str, partition_by) -> DataFrame:
-        sinks.replace_table(rows, f"{store}/{name}", partition_by=partition_by)
+    def stored(rows: DataFrame, name: str, partition_by, gathered: bool = False) -> DataFrame:
+        sinks.replace_table(rows, f"{store}/{name}", partition_by=partition_by, gathered=gathered)
         return spark.read.schema(rows.schema).parquet(f"{store}/{name}").select(*rows.columns)
 
     signals = stored(detect_signals(trades).withColumn("created_dt", F.to_date("created_time")),
@@ -72,8 +72,9 @@ def replay(spark: SparkSession, trades: DataFrame, log: DataFrame, store: str) -
     first_label, last_label = (cal.week_label(day or run_date) for day in (first, last))
     stored(weekly.weekly_lists_for_labels(typed_signals(documents), first_label, last_label),
            "weekly", ["std_dt", "signal_type"])
-    events = with_record_id(record_events(documents))
-    exported = {name: stored(rows, name, ["std_dt"]) for name, rows in record_tables(events).items()}
+    events = with_record_id(gathered_by_week(record_events(documents)))
+    exported = {name: stored(rows, name, ["std_dt"], gathered=name != "week_info")
+                for name, rows in record_tables(events).items()}
     return exported["week_signal_time"].select(*MART_COLUMNS)
 
 

@@ -89,3 +89,8 @@ def test_empty_tables(spark):
     assert archive.repair_weekly_archive(spark, header, times, days, sinks.new_work_dir(spark, "no-archive")).count() == 0
     assert archive.unify_signal_history(header, times, docs, log).count() == 0
     assert names.coin_dimension_history(log).count() == 0
+
+
+def test_copies_are_dropped_where_names_are_put_in_order(spark):
+    plan = names.coin_dimension_history(spark.createDataFrame([], schemas.SIGNAL_LOG))._jdf.queryExecution().toString()
+    assert "hashpartitioning(coin_code" in plan and "hashpartitioning(doc_id" not in plan
