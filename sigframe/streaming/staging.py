@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sigframe import schemas
 from sigframe.operators.staging import with_calendar_columns
-from sigframe.sources import sinks, tables
+from sigframe.sources import sinks
 from sigframe.streaming.source import read_log_stream
 
 BATCH = "_batch"
@@ -24,9 +24,12 @@ STAGED_COLUMNS = ["doc_id", *schemas.CALENDAR_COLUMNS, *schemas.STAGED_LOG_COLUM
 
 
 def staged_rows(batch: DataFrame) -> DataFrame:
-    """The staged form of a batch's documents that have an event time, once each."""
-    rows = tables.distinct_documents(batch.where(F.col("created_time").isNotNull()))
-    return with_calendar_columns(rows).select(*STAGED_COLUMNS)
+    """The staged form of a batch's documents that have an event time, once each.
+
+    They are dealt out by event day and document, as the comparison with the staged table needs them.
+    """
+    rows = with_calendar_columns(batch.where(F.col("created_time").isNotNull())).select(*STAGED_COLUMNS)
+    return rows.repartition("std_dt", "doc_id").distinct()
 
 
 def stage_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
@@ -34,7 +37,8 @@ def stage_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     spark, rows = batch.sparkSession, staged_rows(batch)
     if sinks.table_exists(spark, table_dir):
         # One value per event day of the batch, so that only those days are read.
-        days = [r.std_dt for r in rows.select("std_dt").distinct().collect()]
+        dated = with_calendar_columns(batch.where(F.col("created_time").isNotNull()))
+        days = [r.std_dt for r in dated.select("std_dt").distinct().collect()]
         held = spark.read.parquet(table_dir).where(F.col("std_dt").isin(days) & (F.col(BATCH) != batch_id))
         rows = rows.join(held.select("std_dt", "doc_id"), ["std_dt", "doc_id"], "left_anti").select(*STAGED_COLUMNS)
     sinks.write_partitions(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), table_dir, ["std_dt", BATCH])

@@ -179,3 +179,13 @@ def test_late_documents_extend_and_join_alerts(spark):
     assert found[1] == [("A", at(0), at(80), 5, ["deadcross", "goldencross", "pumping", "vol"]),
                         ("B", at(-19), at(10), 2, ["vol"]), ("B", at(40), at(40), 1, ["vol"])]
     assert joined_alerts(single_signals(log.limit(0))).count() == 0
+
+
+def test_a_batch_is_shuffled_once_to_meet_the_staged_table(spark):
+    from sigframe import schemas
+    from sigframe.streaming.staging import staged_rows
+
+    rows = staged_rows(spark.createDataFrame([], schemas.SIGNAL_LOG).hint("merge"))
+    held = spark.createDataFrame([], "std_dt date, doc_id string").hint("merge")
+    plan = rows.join(held, ["std_dt", "doc_id"], "left_anti")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
