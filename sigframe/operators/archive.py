@@ -14,6 +14,7 @@ from sigframe import schemas
 from sigframe.functions import calendar as cal
 from sigframe.functions.signals import COIN_KEY, RELATIONAL_KEY, complete_key, signal_type_of_collection, typed_signals
 from sigframe.operators.export import header_records, typed_archive
+from sigframe.session import bounded_tasks
 from sigframe.sources import sinks, tables
 
 RECORD = ["id", "signal_type"]
@@ -101,15 +102,15 @@ def unify_signal_history(header: DataFrame, time_dtl: DataFrame, docs: DataFrame
 
 
 def run_repair_weekly_archive(spark, folder):
-    return repair_weekly_archive(
-        spark, tables.week_header(spark, folder), tables.week_time_dtl(spark, folder), tables.week_day_dtl(spark, folder),
-        sinks.new_work_dir(spark, "repaired-archive"))
+    archive = [read(spark, folder) for read in (tables.week_header, tables.week_time_dtl, tables.week_day_dtl)]
+    with bounded_tasks(*archive):
+        return repair_weekly_archive(spark, *archive, sinks.new_work_dir(spark, "repaired-archive"))
 
 
 def run_unify_signal_history(spark, folder):
     """Write the unified history into a fresh work folder, by date, and return it as stored."""
-    history = unify_signal_history(
-        tables.week_header(spark, folder), tables.week_time_dtl(spark, folder), tables.weekly_signal_doc(spark, folder),
-        tables.signal_log(spark, folder))
-    dated = history.withColumn("signal_dt", F.to_date("signal_time"))
-    return sinks.written(dated, sinks.new_work_dir(spark, "signal-history"), ["signal_dt"]).drop("signal_dt")
+    sources = [read(spark, folder) for read in (
+        tables.week_header, tables.week_time_dtl, tables.weekly_signal_doc, tables.signal_log)]
+    dated = unify_signal_history(*sources).withColumn("signal_dt", F.to_date("signal_time"))
+    with bounded_tasks(*sources):
+        return sinks.written(dated, sinks.new_work_dir(spark, "signal-history"), ["signal_dt"]).drop("signal_dt")
