@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from sigframe.operators.detector import BAR_MINUTES, mean_crosses, with_running_sums
 from sigframe.operators.prices import cross_backtest, price_bars, price_return, with_last_price
+from sigframe.session import bounded_tasks
 from sigframe.sources import sinks, tables
 
 #: Numbers of bars whose mean closes are tried against each other.
@@ -111,4 +112,6 @@ def run_moving_average_sweep(spark, folder):
 
 
 def run_equity_curve(spark, folder):
-    return equity_curve(tables.signal_log(spark, folder), tables.price_ticks(spark, folder))
+    log, trades = tables.signal_log(spark, folder), tables.price_ticks(spark, folder)
+    with bounded_tasks(log, trades):
+        return sinks.materialize(equity_curve(log, trades))
