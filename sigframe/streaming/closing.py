@@ -33,6 +33,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigframe.session import bounded_tasks
 from sigframe.sources import sinks
 
 
@@ -123,7 +124,8 @@ class PeriodCloser:
         if not todo:
             return
         rows = self._read("pending").where(F.col(self.period_col).isin(todo)).drop("_batch")
-        sinks.write_partitions(self.reduce(rows), self.output_path, self.output_partitions)
+        with bounded_tasks(rows):
+            sinks.write_partitions(self.reduce(rows), self.output_path, self.output_partitions)
         marks = self.spark.createDataFrame([(p, pending[p]) for p in todo],
                                            f"{self.period_col} date, closed_batch bigint")
         sinks.append_rows(marks, self._path("closed"))
