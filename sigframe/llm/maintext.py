@@ -9,6 +9,11 @@ Pages with the same words are one page, and pages that share more than half of
 their runs are copies of one text, which don't make each other's runs
 boilerplate.
 
+Articles are compared too, since a notice or menu may stand inside one without
+any mark.  An article's headings, paragraphs, lists and tables are its text, even
+where an advert elsewhere quotes them.  Any other block of it goes if articles of
+different pages hold it and the host also shows it outside an article.
+
 A suffix array would sort the suffixes of all streams of a host and compare
 neighbours.  Two suffixes share a run of n words exactly if they are equal
 when cut after n words, so the suffixes are cut and grouped instead.  The
@@ -94,43 +99,50 @@ def _region(name: str, rest: str, around: int) -> int:
     return IN_EXTRA if extra or around == IN_EXTRA else IN_LAYOUT if layout else around
 
 
-def _choose(blocks: dict[int, list[str]], seen: set[int]) -> tuple[bool, list[str]]:
-    """Whether the text is a marked article, and its blocks.
+def _choose(blocks: dict[int, list[str]], seen: set[int]) -> tuple[bool, int]:
+    """Whether the text is a marked article, and the region that holds it.
 
     An article inside a form or a named element is the page's own if none
     stands outside and it is longer than the text around.  One among adverts,
     comments and the like is so only if the page has no other text.
     """
     marked = bool(seen & {IN_MAIN, IN_ARTICLE})
-    text = blocks[IN_ARTICLE if marked else OPEN]
+    region = IN_ARTICLE if marked else OPEN
     if not blocks[IN_ARTICLE] or IN_ARTICLE not in seen:
-        if sum(map(len, blocks[LAYOUT_ARTICLE])) > sum(map(len, text)):
-            return True, blocks[LAYOUT_ARTICLE]
-        if not text and blocks[EXTRA_ARTICLE]:
-            return True, blocks[EXTRA_ARTICLE]
-    return marked, text
+        if sum(map(len, blocks[LAYOUT_ARTICLE])) > sum(map(len, blocks[region])):
+            return True, LAYOUT_ARTICLE
+        if not blocks[region] and blocks[EXTRA_ARTICLE]:
+            return True, EXTRA_ARTICLE
+    return marked, region
 
 
-def page_blocks(page: str) -> tuple[bool, list[str]]:
-    """Whether the page marks its article, and the text blocks of the article or else of the open page."""
-    blocks: dict[int, list[str]] = {OPEN: [], IN_ARTICLE: [], LAYOUT_ARTICLE: [], EXTRA_ARTICLE: []}
-    stack: list[tuple[str, int]] = [("", OPEN)]
+def page_parts(page: str) -> tuple[bool, list[str], list[int], list[str]]:
+    """Whether the page marks its article, the text blocks of the article or else of the open page, and all others.
+
+    Between them stand the places of the text blocks that no heading, paragraph, list or table holds.
+    """
+    blocks: dict[int, list[str]] = {region: [] for region in range(8)}
+    loose: dict[int, list[int]] = {region: [] for region in range(8)}
+    stack: list[tuple[str, int, bool]] = [("", OPEN, False)]
     pieces: list[str] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks[IN_ARTICLE if stack[-1][1] == IN_MAIN else stack[-1][1]].append(text)
+            _, region, in_text = stack[-1]
+            region = IN_ARTICLE if region == IN_MAIN else region
+            if not in_text:
+                loose[region].append(len(blocks[region]))
+            blocks[region].append(text)
         pieces.clear()
 
     seen = set()
     for token in TOKEN.finditer(page):
         text, name = token["text"], (token["name"] or "").lower()
         if text:
-            if stack[-1][1] not in (IN_CHROME, IN_LAYOUT, IN_EXTRA):
-                pieces.append(text)
+            pieces.append(text)
         elif name in INLINE and not (NAMED.search(token["rest"]) or token["close"]):
-            if name == "br" and stack[-1][1] not in (IN_CHROME, IN_LAYOUT, IN_EXTRA):
+            if name == "br":
                 pieces.append(" ")
         elif name:
             rest = token["rest"]
@@ -146,20 +158,26 @@ def page_blocks(page: str) -> tuple[bool, list[str]]:
                     end_block()
                 seen.add(region)
                 if name not in VOID and not rest.endswith("/"):
-                    stack.append((name, region))
+                    stack.append((name, region, stack[-1][2] or name in ARTICLE_TEXT))
     end_block()
-    return _choose(blocks, seen)
+    marked, chosen = _choose(blocks, seen)
+    return marked, blocks[chosen], loose[chosen], [block for region in blocks if region != chosen for block in blocks[region]]
+
+
+def page_blocks(page: str) -> tuple[bool, list[str]]:
+    """Whether the page marks its article, and the text blocks of the article or else of the open page."""
+    return page_parts(page)[:2]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 512):
             part = batch.slice(start, 512)
-            pages = [page_blocks(page or "") for page in part.column("html").to_pylist()]
+            marked, blocks, loose, outside = zip(*(page_parts(page or "") for page in part.column("html").to_pylist()))
             yield pa.RecordBatch.from_arrays(
-                [part.column("page_id"), part.column("url"),
-                 pa.array([marked for marked, _ in pages]), pa.array([blocks for _, blocks in pages], pa.list_(pa.string()))],
-                names=["page_id", "url", "marked", "blocks"])
+                [part.column("page_id"), part.column("url"), pa.array(marked), pa.array(blocks, pa.list_(pa.string())),
+                 pa.array(loose, pa.list_(pa.int32())), pa.array(outside, pa.list_(pa.string()))],
+                names=["page_id", "url", "marked", "blocks", "loose", "outside"])
 
 
 def _cut_suffixes(run_words: int):
@@ -180,24 +198,20 @@ def _cut_suffixes(run_words: int):
     return run
 
 
-def _repeated_runs(pages: DataFrame, run_words: int) -> DataFrame:
-    """host, page_key and the places of the runs that a different page of the host also has.
+def _repeated(suffixes: DataFrame, runs: DataFrame) -> DataFrame:
+    """host, page_key and the places of the ``suffixes`` that a different page of the host also has.
 
     A run's pages are represented by the first and the last in the order of
     their smallest run, which copies mostly have in common.  So a page is
     compared with few others, however many share its menu.  Pages are compared
-    by all their runs.
+    by all their ``runs``.
     """
-    suffixes = stored(pages.mapInArrow(
-        _cut_suffixes(run_words),
-        "host string, page_key long, least long, at int, suffix long, runs array<long>"), "suffixes")
     page = F.struct("least", "page_key")
     shared = (suffixes.groupBy("host", "suffix").agg(F.min(page).alias("low"), F.max(page).alias("high"))
               .where("low.page_key <> high.page_key"))
     found = (suffixes.join(shared, ["host", "suffix"])
              .select("host", "page_key", "at", F.explode(F.array("low.page_key", "high.page_key")).alias("other"))
              .where("page_key <> other"))
-    runs = suffixes.where("runs IS NOT NULL").select("host", "page_key", "runs")
     others = runs.select("host", F.col("page_key").alias("other"), F.col("runs").alias("other_runs"))
     common = F.size(F.array_intersect("runs", "other_runs"))
     different = (found.select("host", "page_key", "other").distinct()
@@ -207,6 +221,32 @@ def _repeated_runs(pages: DataFrame, run_words: int) -> DataFrame:
             .groupBy("host", "page_key").agg(F.collect_set("at").alias("repeated")))
 
 
+def _repeated_runs(pages: DataFrame, run_words: int) -> DataFrame:
+    """host, page_key and the places of the runs of words that a different page of the host also has."""
+    suffixes = stored(pages.mapInArrow(
+        _cut_suffixes(run_words),
+        "host string, page_key long, least long, at int, suffix long, runs array<long>"), "suffixes")
+    return _repeated(suffixes, suffixes.where("runs IS NOT NULL").select("host", "page_key", "runs"))
+
+
+def _notices(articles: DataFrame, run_words: int) -> DataFrame:
+    """host, page_key and the places of loose blocks that different articles of a host hold and that also stand outside one.
+
+    Blocks are suffixes cut at the end of their block, and those of fewer than ``run_words`` words are not compared.
+    """
+    def long_blocks(column: str, *others: str) -> DataFrame:
+        return articles.select("host", *others, F.posexplode(column).alias("at", "block")).where(
+            F.size(F.split("block", " ")) >= run_words).withColumn("suffix", F.xxhash64("block")).drop("block")
+
+    outside = long_blocks("outside").select("host", "suffix").distinct()
+    articles = articles.withColumn("runs", F.array_distinct(F.transform("blocks", lambda block: F.xxhash64(block))))
+    inside = long_blocks("blocks", "page_key", "loose", F.array_min("runs").alias("least")).where(
+        F.array_contains("loose", F.col("at"))).drop("loose").join(outside, ["host", "suffix"], "left_semi")
+    # Few blocks are left.  Once their size is known, no article has to be shuffled to meet them.
+    runs = articles.select("host", "page_key", "runs").dropDuplicates(["host", "page_key"])
+    return stored(_repeated(stored(inside.distinct(), "blocks-outside"), runs), "notices")
+
+
 def _unique_runs(run_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,12 +273,16 @@ def main_text(pages: DataFrame, run_words: int = 8) -> DataFrame:
     as a host of its own.  Repeated rows count as one page and all come back.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
-    parsed = stored(rows.mapInArrow(_parse, "page_id long, url string, marked boolean, blocks array<string>"), "blocks")
-    articles = parsed.where("marked").select("page_id", "url", F.array_join("blocks", "\n").alias("text"))
+    parsed = stored(rows.mapInArrow(
+        _parse, "page_id long, url string, marked boolean, blocks array<string>, loose array<int>, outside array<string>"),
+        "blocks")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1))
     # Blocks have single spaces inside, so equal keys mean equal words however they are cut into blocks.
-    others = parsed.where("NOT marked").withColumn("host", host).withColumn(
-        "page_key", F.xxhash64(F.array_join("blocks", " ")))
+    parsed = parsed.withColumn("host", host).withColumn("page_key", F.xxhash64(F.array_join("blocks", " ")))
+    marked, others = parsed.where("marked"), parsed.where("NOT marked")
+    kept = F.filter("blocks", lambda _, at: ~F.coalesce(F.array_contains("repeated", at), F.lit(False)))
+    articles = marked.join(_notices(marked, run_words), ["host", "page_key"], "left").select(
+        "page_id", "url", F.array_join(kept, "\n").alias("text"))
     different = others.select("host", "page_key", "blocks").dropDuplicates(["host", "page_key"])
     unique = others.join(_repeated_runs(different, run_words), ["host", "page_key"], "left").select(
         "page_id", "url", "blocks", "repeated").mapInArrow(

@@ -35,6 +35,22 @@ def test_copied_articles_and_repeated_rows_stay(spark):
     assert texts(spark, []) == {}
 
 
+def test_notice_inside_articles_goes_if_it_also_stands_outside(spark):
+    notice = "we use cookies to remember what you have read here"
+    title = "how the old bridge over the river was built again"
+    pages = [f"<article><h1>{title}</h1><p>first story</p><div>{notice}</div></article>",
+             f"<article><h1>{title}</h1><p>first story</p><p>as printed</p><div>{notice}</div></article>",
+             f"<article><p>second story</p><div>{notice}</div><p>its end</p></article>",
+             f"<nav>{title}</nav><article><p>third story</p></article><div class=cookie>{notice}</div>"]
+    found = texts(spark, [(n, f"http://a.example/{n}", page) for n, page in enumerate(pages)])
+    assert found == {0: f"{title}\nfirst story", 1: f"{title}\nfirst story\nas printed", 2: "second story\nits end",
+                     3: "third story"}
+    quoted = [page.replace(f"<div>{notice}</div>", f"<p>{notice}</p>") for page in pages]
+    assert texts(spark, [(n, "http://a.example/", page) for n, page in enumerate(quoted)])[2].split("\n")[1] == notice
+    elsewhere = texts(spark, [(n, f"http://{n}.example/", page) for n, page in enumerate(pages)])
+    assert elsewhere[2] == f"second story\n{notice}\nits end"
+
+
 def test_open_copies_of_a_text_keep_it_and_lose_the_menu(spark):
     menu = "<div>home about us contact imprint and terms of use today</div>"
     story = " ".join(f"word{i}" for i in range(60))
